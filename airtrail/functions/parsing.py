@@ -19,7 +19,10 @@ NUMBER_PATTERN = (
     r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[Nn][Aa][Nn]|[Ii][Nn][Ff]([Ii][Nn][Ii][Tt][Yy])?)$"
 )
 
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+_NO_SECONDS_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+# Text that already has seconds and a zone (nearly all rows) skips the rewrite.
+_COMPLETE_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,21 +33,16 @@ def iso_timestamp(c: Column | str) -> Column:
     """Parse ISO text to a timestamp; text without a zone is read as UTC.
 
     Offsets are converted to UTC. Text that does not match the pattern, or
-    names an impossible date such as 31 February, gives NULL.
+    names an impossible date such as 31 February, gives NULL. After the
+    pattern check the text is completed to full seconds and an explicit zone
+    and handed to Spark's own timestamp cast, which is much cheaper than a
+    formatter-based parse.
     """
     c = _col(c)
-    day = F.regexp_extract(c, ISO_TIME_PATTERN, 1)
-    hour_minute = F.regexp_extract(c, ISO_TIME_PATTERN, 2)
-    seconds = F.regexp_extract(c, ISO_TIME_PATTERN, 3)
-    zone = F.regexp_extract(c, ISO_TIME_PATTERN, 4)
-    canonical = F.concat(
-        day,
-        F.lit("T"),
-        hour_minute,
-        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
-        F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(c.rlike(ISO_TIME_PATTERN), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
+    with_seconds = F.regexp_replace(c, _NO_SECONDS_PATTERN, "$1:00$2")
+    zoned = F.when(with_seconds.rlike(_ZONE_SUFFIX), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
+    text = F.when(c.rlike(_COMPLETE_PATTERN), c).when(c.rlike(ISO_TIME_PATTERN), zoned)
+    return text.try_cast("timestamp")
 
 
 def trimmed(c: Column | str) -> Column:

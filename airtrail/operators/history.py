@@ -24,9 +24,11 @@ VERSION_ORDER = ["_ingest_ts", "ingested_at_utc", "source_file", "line_no"]
 
 def _latest_by(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """The greatest row per ``group`` by ``order``, all columns kept."""
-    row = F.struct(*[F.col(c) for c in df.columns])
-    picked = df.groupBy(*group).agg(F.max_by(row, F.struct(*[F.col(c) for c in order])).alias("_row"))
-    return picked.select(*[F.col("_row")[c].alias(c) for c in df.columns])
+    # The ordering fields lead the struct, so the struct's own order is the
+    # version order; the row's columns follow under prefixed names.
+    row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c).alias(f"_c_{c}") for c in df.columns])
+    picked = df.groupBy(*group).agg(F.max(row).alias("_row"))
+    return picked.select(*[F.col("_row")[f"_c_{c}"].alias(c) for c in df.columns])
 
 
 def scd1_current(cleaned_rows: DataFrame, sequence: list[str] | None = None) -> DataFrame:
