@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +51,43 @@ def materialize_table(
     writer.saveAsTable(name)
     spark.sql(f"COMMENT ON TABLE {name} IS '{comment.replace(chr(39), chr(39) * 2)}'")
     return spark.table(name)
+
+
+def publish_text_files(df: DataFrame, path_col: str, value_col: str, root: str) -> None:
+    """Write one text file per distinct relative path in ``path_col`` under ``root``.
+
+    Lines of a file are the ``value_col`` texts, in the frame's order within
+    the file. All files are written to a hidden staging folder first (one task
+    per file), and each finished file's folder is then renamed into place, so
+    readers of ``root`` see a file whole or not at all. A path that already
+    exists is never overwritten.
+    """
+    spark = df.sparkSession
+    staging = os.path.join(root, f"_staging-{uuid.uuid4().hex}")
+    df.select(F.col(path_col).alias("_file"), F.col(value_col).alias("value")).write.partitionBy("_file").text(
+        staging
+    )
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = Path(staging)
+    fs = base.getFileSystem(conf)
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith("_file="):
+            continue
+        relative = jvm.java.net.URLDecoder.decode(name[len("_file=") :], "UTF-8")
+        parts = [p for p in fs.listStatus(status.getPath()) if p.getPath().getName().startswith("part-")]
+        target = Path(os.path.join(root, relative))
+        if fs.exists(target):
+            raise FileExistsError(f"already published: {target}")
+        incoming = Path(os.path.join(root, f"_incoming-{uuid.uuid4().hex}"))
+        fs.mkdirs(incoming)
+        fs.rename(parts[0].getPath(), Path(incoming, target.getName()))
+        if fs.exists(target.getParent()):
+            fs.rename(Path(incoming, target.getName()), target)
+            fs.delete(incoming, True)
+        else:
+            fs.mkdirs(target.getParent().getParent())
+            fs.rename(incoming, target.getParent())
+    fs.delete(base, True)
