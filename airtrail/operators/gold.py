@@ -87,6 +87,26 @@ def kommune_daily_average(current: DataFrame) -> DataFrame:
     )
 
 
+def daily_value_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate daily median and 95th percentile per variable over short intervals.
+
+    Uses Spark's mergeable quantile sketch (``percentile_approx``), so each
+    group is summarised inside the map tasks and only sketches are shuffled.
+    The rank error is at most ``1 / accuracy`` of the group size. NULL and NaN
+    values are left out; ``n`` is the exact count of the values used.
+    """
+    value = F.when(F.col("value_double").isNotNull() & ~F.isnan("value_double"), F.col("value_double"))
+    return (
+        current.filter(interval_valid(inclusive=False))
+        .groupBy(F.to_date("time_from_ts").alias("date"), "variable")
+        .agg(
+            F.count(value).alias("n"),
+            F.percentile_approx(value, [0.5, 0.95], accuracy).alias("_q"),
+        )
+        .select("date", "variable", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+    )
+
+
 def run_hour_max(history: DataFrame) -> DataFrame:
     """Highest value per forecast run, target hour and variable over all stations.
 

@@ -124,6 +124,10 @@ def kommune_daily_average(spark: SparkSession, tables: str) -> DataFrame:
     return gold.kommune_daily_average(current(spark, tables))
 
 
+def daily_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    return gold.daily_value_quantiles(current(spark, tables))
+
+
 def run_hour_max(spark: SparkSession, tables: str) -> DataFrame:
     return gold.run_hour_max(versions(spark, tables))
 

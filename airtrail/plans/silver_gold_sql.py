@@ -11,7 +11,7 @@ _ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(Z|[+-]\d{2}:\d{2})?$"
 _NUM = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[Nn][Aa][Nn]|[Ii][Nn][Ff]([Ii][Nn][Ii][Tt][Yy])?)$"
 
 
-def _ts(c: str) -> str:
+def duck_timestamp(c: str) -> str:
     def part(i: int) -> str:
         return f"regexp_extract({c}, '{_ISO}', {i})"
 
@@ -27,7 +27,7 @@ def _ts(c: str) -> str:
     return f"(CASE WHEN regexp_matches({c}, '{_ISO}') THEN {local} - to_minutes({minutes}) END)"
 
 
-def _num(c: str) -> str:
+def duck_number(c: str) -> str:
     t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
     return f"(CASE WHEN regexp_matches({t}, '{_NUM}') THEN TRY_CAST({t} AS DOUBLE) END)"
 
@@ -35,9 +35,9 @@ def _num(c: str) -> str:
 TYPED_BRONZE_CTE = f"""
 typed AS (
   SELECT * EXCLUDE (value),
-         {_ts('time_from')} AS time_from_ts,
-         {_ts('time_to')} AS time_to_ts,
-         {_num('value')} AS value_double,
+         {duck_timestamp('time_from')} AS time_from_ts,
+         {duck_timestamp('time_to')} AS time_to_ts,
+         {duck_number('value')} AS value_double,
          sha256(concat_ws('||', time_from, time_to, variable, station_eoi)) AS record_hash
   FROM bronze_rows
 )"""

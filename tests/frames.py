@@ -36,7 +36,7 @@ def _norm(v):
             return (1, "NaN")
         if math.isinf(v):
             return (1, str(v))
-        return (2, float(f"{v:.9g}"))
+        return (2, float(f"{v:.6g}"), v)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
@@ -54,7 +54,7 @@ def _norm(v):
             return _norm(x)
         if isinstance(x, bool):
             return (6, x)
-        return (2, float(x)) if not isinstance(x, int) else (2, float(x))
+        return (2, float(f"{float(x):.6g}"), float(x))
     if isinstance(v, dict):
         return (7, tuple(sorted((k, _norm(x)) for k, x in v.items())))
     return (8, str(v))
@@ -87,5 +87,14 @@ def assert_same(sdf, tables: str, sql: str) -> None:
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     a, b = rows(got, list(got.columns)), rows(want, list(want.columns))
     assert len(a) == len(b), (len(a), len(b))
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    diff = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not diff, diff[:3]
+
+
+def _close(x, y) -> bool:
+    """Equal rows, with doubles compared to a relative tolerance of 1e-9."""
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        if len(x) == 3 and len(y) == 3 and x[0] == 2 == y[0] and isinstance(x[2], float) and isinstance(y[2], float):
+            return math.isclose(x[2], y[2], rel_tol=1e-9, abs_tol=1e-12)
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
