@@ -5,10 +5,11 @@ them, so a late file with an older run still wins when it arrives later.
 Ties inside one micro-batch are broken by the run stamp, then the file and
 line, which makes every result deterministic.
 
-Both tables group on the business key. Grouping (rather than a window over
-all rows) lets Spark combine the versions of a key inside each map task before
-the shuffle, so a key with very many deliveries does not land whole in one
-task.
+Both tables shuffle once on the business key. For the current-state table
+Spark keeps only the newest row per key inside each map task before the
+shuffle, so a key with very many deliveries does not land whole in one task.
+The history table keeps every version by definition; a key's versions are
+bounded by the number of ingest batches.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ VERSION_ORDER = ["_ingest_ts", "ingested_at_utc", "source_file", "line_no"]
 
 
 def _latest_by(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """The greatest row per ``group`` by ``order``, all columns kept."""
-    # The ordering fields lead the struct, so the struct's own order is the
-    # version order; the row's columns follow under prefixed names.
-    row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c).alias(f"_c_{c}") for c in df.columns])
-    picked = df.groupBy(*group).agg(F.max(row).alias("_row"))
-    return picked.select(*[F.col("_row")[f"_c_{c}"].alias(c) for c in df.columns])
+    """The greatest row per ``group`` by ``order``, all columns kept.
+
+    Written as ``row_number() == 1``, which Spark plans with a partial group
+    limit inside each map task before the shuffle (``WindowGroupLimit``), so
+    at most one row per key and map task is shuffled. Columns that later
+    steps do not use are pruned below the window, down to the scan.
+    """
+    w = Window.partitionBy(*group).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def scd1_current(cleaned_rows: DataFrame, sequence: list[str] | None = None) -> DataFrame:
@@ -46,11 +50,20 @@ def scd2_history(cleaned_rows: DataFrame, sequence: str = "_ingest_ts") -> DataF
     Rows of one key and one ingest time collapse to one version (the greatest
     by run stamp, file and line). Every delivery opens a version even when
     the value did not change. The open version has a NULL ``valid_to``.
+
+    One shuffle on the business key serves both steps: within a key, rows are
+    ordered by ingest time and then tie-break descending, so the first row of
+    each ingest time is its version, and the next version's ingest time is
+    read from the same sorted partition.
     """
     tie_break = [c for c in VERSION_ORDER if c != sequence]
-    versions = _latest_by(cleaned_rows, BUSINESS_KEY + [sequence], tie_break)
+    in_key = Window.partitionBy(*BUSINESS_KEY).orderBy(F.col(sequence), *[F.col(c).desc() for c in tie_break])
+    previous = F.lag(sequence).over(in_key)
+    versions = cleaned_rows.withColumn("_prev", previous).filter(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col(sequence))
+    )
     by_key = Window.partitionBy(*BUSINESS_KEY).orderBy(sequence)
-    return versions.select(
+    return versions.drop("_prev").select(
         "*",
         F.col(sequence).alias("valid_from"),
         F.lead(sequence).over(by_key).alias("valid_to"),
