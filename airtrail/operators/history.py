@@ -5,11 +5,11 @@ them, so a late file with an older run still wins when it arrives later.
 Ties inside one micro-batch are broken by the run stamp, then the file and
 line, which makes every result deterministic.
 
-Both tables shuffle once on the business key. For the current-state table
-Spark keeps only the newest row per key inside each map task before the
-shuffle, so a key with very many deliveries does not land whole in one task.
-The history table keeps every version by definition; a key's versions are
-bounded by the number of ingest batches.
+Versions are picked with ``row_number() == 1`` windows, which Spark cuts to
+one row per group inside each map task before the shuffle, so a key with
+very many deliveries does not land whole in one task. The history table
+keeps every version by definition; a key's versions are bounded by the
+number of ingest batches.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrail.functions import BUSINESS_KEY, null_safe_equal
+from airtrail.operators import clean
 
 # Version order of the current-state table: greatest wins.
 VERSION_ORDER = ["_ingest_ts", "ingested_at_utc", "source_file", "line_no"]
@@ -51,25 +52,39 @@ def scd2_history(cleaned_rows: DataFrame, sequence: str = "_ingest_ts") -> DataF
     by run stamp, file and line). Every delivery opens a version even when
     the value did not change. The open version has a NULL ``valid_to``.
 
-    One shuffle on the business key serves both steps: within a key, rows are
-    ordered by ingest time and then tie-break descending, so the first row of
-    each ingest time is its version, and the next version's ingest time is
-    read from the same sorted partition.
+    The collapse is a top-1 per key and ingest time, which Spark cuts inside
+    the map tasks before shuffling, so a key delivered very many times is
+    spread over tasks by ingest time; only distinct versions then meet by key
+    for ``valid_to``.
     """
     tie_break = [c for c in VERSION_ORDER if c != sequence]
-    in_key = Window.partitionBy(*BUSINESS_KEY).orderBy(F.col(sequence), *[F.col(c).desc() for c in tie_break])
-    previous = F.lag(sequence).over(in_key)
-    versions = cleaned_rows.withColumn("_prev", previous).filter(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col(sequence))
-    )
+    versions = _latest_by(cleaned_rows, BUSINESS_KEY + [sequence], tie_break)
     by_key = Window.partitionBy(*BUSINESS_KEY).orderBy(sequence)
-    return versions.drop("_prev").select(
+    return versions.select(
         "*",
         F.col(sequence).alias("valid_from"),
         F.lead(sequence).over(by_key).alias("valid_to"),
     )
 
 
+def current_from_bronze(bronze: DataFrame) -> DataFrame:
+    """The current-state table straight from bronze rows.
+
+    Equal to ``scd1_current(cleaned(bronze))``: typing and hashing are
+    per-row functions of columns the pick keeps, so they run after the pick,
+    on one row per key instead of every delivered row, and the shuffle
+    carries the raw text instead of the typed columns and the hash.
+    """
+    return clean.clean_types(scd1_current(clean.apply_drop_rules(bronze)))
+
+
+def history_from_bronze(bronze: DataFrame) -> DataFrame:
+    """The history table straight from bronze rows; equal to ``scd2_history(cleaned(bronze))``."""
+    versions = clean.clean_types(scd2_history(clean.apply_drop_rules(bronze)))
+    cols = [c for c in versions.columns if c not in ("valid_from", "valid_to")]
+    return versions.select(*cols, "valid_from", "valid_to")
+
+
 def history_as_of(history: DataFrame, at) -> DataFrame:
     """The version of every key valid at ``at``; keys not yet known are absent."""
     at = F.lit(at).cast("timestamp") if not hasattr(at, "alias") else at

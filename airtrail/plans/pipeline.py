@@ -130,12 +130,21 @@ def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def gold_refresh(
     spark: SparkSession, tables: str, as_of: str = REPORT_AS_OF, database: str = "gold", work: str | None = None
 ) -> DataFrame:
-    """Store the six analytical tables built from the bronze table, with their row counts."""
-    from airtrail.operators import clean, history
+    """Store the current-state and history tables built from bronze, then the six analytical tables.
 
-    rows = clean.cleaned(bronze(spark, tables))
+    The silver tables are written once and gold is built from the stored
+    copies, so the current-state pick runs once instead of once per table.
+    """
+    from airtrail.operators import history
+
+    rows = bronze(spark, tables)
     root = _stream_dirs(spark, "gold", work)
-    return refresh_gold(spark, history.scd1_current(rows), history.scd2_history(rows), database, root, as_of)
+    current_path, history_path = os.path.join(root, "silver_current"), os.path.join(root, "silver_history")
+    history.current_from_bronze(rows).write.mode("overwrite").parquet(current_path)
+    history.history_from_bronze(rows).write.mode("overwrite").parquet(history_path)
+    current = _zoned(spark.read.parquet(current_path))
+    versions = _zoned(spark.read.parquet(history_path))
+    return refresh_gold(spark, current, versions, database, os.path.join(root, "tables"), as_of)
 
 
 FULL_UPDATE_AS_OF = "2026-02-20T00:00:00Z"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtrail.operators import clean, gold, history
-from airtrail.session import use_utc
+from airtrail.session import new_work_dir, use_utc
 from airtrail.sources.tables import read_table
 
 # Build time of the dashboard tables in the bundled reports.
@@ -35,11 +35,11 @@ def cleaned_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def current(spark: SparkSession, tables: str) -> DataFrame:
-    return history.scd1_current(cleaned_rows(spark, tables))
+    return history.current_from_bronze(bronze(spark, tables))
 
 
 def versions(spark: SparkSession, tables: str) -> DataFrame:
-    return history.scd2_history(cleaned_rows(spark, tables))
+    return history.history_from_bronze(bronze(spark, tables))
 
 
 def geo(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,8 +69,11 @@ def drop_rule_counts(spark: SparkSession, tables: str) -> DataFrame:
     return clean.drop_rule_counts(bronze(spark, tables))
 
 
-def quarantined_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return clean.quarantined_rows(bronze(spark, tables))
+def quarantined_rows(spark: SparkSession, tables: str, quarantine_path: str | None = None) -> DataFrame:
+    """Store the bronze rows failing a drop rule in their own table and return it."""
+    path = quarantine_path or new_work_dir(spark, "quarantine")
+    clean.quarantined_rows(bronze(spark, tables)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def row_validity_flags(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,8 +96,7 @@ def history_as_of(spark: SparkSession, tables: str, at: str = HISTORY_AT) -> Dat
 
 
 def scd_invariant_check(spark: SparkSession, tables: str) -> DataFrame:
-    rows = cleaned_rows(spark, tables)
-    return history.scd_invariant_check(history.scd2_history(rows), history.scd1_current(rows))
+    return history.scd_invariant_check(versions(spark, tables), current(spark, tables))
 
 
 def key_revision_counts(spark: SparkSession, tables: str) -> DataFrame:
