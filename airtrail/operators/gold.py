@@ -206,9 +206,40 @@ def series_delta(geo: DataFrame, as_of, epsilon: float = TREND_EPSILON) -> DataF
     """Previous value, change and trend along each station and variable series.
 
     "Previous" is the preceding row however old, so gaps do not reset it.
+
+    A series can be very long (all stations without a code share one series
+    per variable), so it is not sorted in one task: rows are ordered within
+    day chunks of the series, and the first row of each chunk takes the last
+    value of the series' previous non-empty chunk from a small per-chunk
+    table. The result is the same as one window over the whole series.
     """
-    rows = up_to_cutoff(geo, as_of).select(*GEO_GRAIN, "value")
-    out = _with_trend(rows, F.lag("value").over(_series_window()), epsilon)
+    rows = up_to_cutoff(geo, as_of).select(*GEO_GRAIN, "value").withColumn("_day", F.to_date("hour_ts"))
+    order = [F.col(c).asc_nulls_first() for c in SERIES_ORDER]
+    in_chunk = Window.partitionBy(*SERIES_KEY, "_day").orderBy(*order)
+    chunked = rows.select(
+        "*",
+        F.lag("value").over(in_chunk).alias("_prev_in_chunk"),
+        (F.row_number().over(in_chunk) == 1).alias("_first"),
+    )
+    # Struct order is ascending with NULLs first field by field, the series order.
+    last = rows.groupBy(*SERIES_KEY, "_day").agg(
+        F.max_by("value", F.struct(*[F.col(c) for c in SERIES_ORDER])).alias("_last")
+    )
+    by_day = Window.partitionBy(*SERIES_KEY).orderBy("_day")
+    carried = last.select(
+        F.col("station_eoi").alias("_eoi"),
+        F.col("variable").alias("_var"),
+        F.col("_day").alias("_d"),
+        F.lag("_last").over(by_day).alias("_prev_chunk_last"),
+    )
+    joined = chunked.join(
+        carried,
+        chunked["station_eoi"].eqNullSafe(carried["_eoi"])
+        & chunked["variable"].eqNullSafe(carried["_var"])
+        & (chunked["_day"] == carried["_d"]),
+    )
+    prev = F.when(F.col("_first"), F.col("_prev_chunk_last")).otherwise(F.col("_prev_in_chunk"))
+    out = _with_trend(joined.select(*GEO_GRAIN, "value", "_first", "_prev_in_chunk", "_prev_chunk_last"), prev, epsilon)
     return out.select(*GEO_GRAIN, "value", "prev_value", "delta", "abs_delta", "trend")
 
 
