@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtrail.session import new_work_dir
 from airtrail.functions import (
     REQUIRED_METRICS,
     TREND_EPSILON,
@@ -214,23 +215,26 @@ def series_delta(geo: DataFrame, as_of, epsilon: float = TREND_EPSILON) -> DataF
     table. The result is the same as one window over the whole series.
     """
     rows = up_to_cutoff(geo, as_of).select(*GEO_GRAIN, "value").withColumn("_day", F.to_date("hour_ts"))
+    # Both branches below read the rows; writing them once to the shared work
+    # folder computes the upstream tables once and cuts the lineage.
+    spark = rows.sparkSession
+    path = new_work_dir(spark, "series-rows")
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
     order = [F.col(c).asc_nulls_first() for c in SERIES_ORDER]
     in_chunk = Window.partitionBy(*SERIES_KEY, "_day").orderBy(*order)
     chunked = rows.select(
         "*",
         F.lag("value").over(in_chunk).alias("_prev_in_chunk"),
         (F.row_number().over(in_chunk) == 1).alias("_first"),
-    )
-    # Struct order is ascending with NULLs first field by field, the series order.
-    last = rows.groupBy(*SERIES_KEY, "_day").agg(
-        F.max_by("value", F.struct(*[F.col(c) for c in SERIES_ORDER])).alias("_last")
+        F.lead("hour_ts").over(in_chunk).isNull().alias("_last"),
     )
     by_day = Window.partitionBy(*SERIES_KEY).orderBy("_day")
-    carried = last.select(
+    carried = chunked.filter("_last").select(
         F.col("station_eoi").alias("_eoi"),
         F.col("variable").alias("_var"),
         F.col("_day").alias("_d"),
-        F.lag("_last").over(by_day).alias("_prev_chunk_last"),
+        F.lag("value").over(by_day).alias("_prev_chunk_last"),
     )
     joined = chunked.join(
         carried,
