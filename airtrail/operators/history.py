@@ -173,3 +173,24 @@ def forecast_revision_error(history: DataFrame) -> DataFrame:
         .groupBy("variable", "lead_hours")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("abs_diff").alias("mean_abs_diff"))
     )
+
+
+def late_version_overwrites(history: DataFrame) -> DataFrame:
+    """Keys whose current value came from an older run delivered after a newer one.
+
+    Versions are ordered by ingest time, so a late file of an older run
+    replaces a newer forecast. Per key, this lists the open version's run
+    next to the newest run the key was ever delivered in, and both values.
+    The window runs over the key partitioning the history already has.
+    """
+    by_key = Window.partitionBy(*BUSINESS_KEY)
+    newest = F.max_by(F.struct("ingested_at_utc", "value_double"), F.struct("ingested_at_utc", "valid_from"))
+    rows = history.select("*", newest.over(by_key).alias("_newest"))
+    return rows.filter(F.col("valid_to").isNull() & (F.col("ingested_at_utc") < F.col("_newest.ingested_at_utc"))).select(
+        *BUSINESS_KEY,
+        F.col("ingested_at_utc").alias("current_run"),
+        F.col("value_double").alias("current_value"),
+        F.col("_newest.ingested_at_utc").alias("newest_run"),
+        F.col("_newest.value_double").alias("newest_run_value"),
+        F.col("valid_from").alias("overwritten_at"),
+    )

@@ -301,3 +301,16 @@ SCD_INVARIANT_CHECK_SQL = """
 SELECT * FROM (VALUES ('one_open_version', CAST(0 AS BIGINT)), ('no_gap_or_overlap', CAST(0 AS BIGINT)),
                       ('open_equals_current', CAST(0 AS BIGINT)), ('positive_interval', CAST(0 AS BIGINT)))
   AS t("check", violations)"""
+
+LATE_VERSION_OVERWRITES_SQL = (
+    HISTORY_CTE
+    + """,
+newest AS (
+  SELECT *, max(ingested_at_utc) OVER k AS newest_run,
+         arg_max_null(value_double, (ingested_at_utc, valid_from)) OVER k AS newest_run_value
+  FROM history WINDOW k AS (PARTITION BY station_eoi, time_from, time_to, variable)
+)
+SELECT station_eoi, time_from, time_to, variable, ingested_at_utc AS current_run, value_double AS current_value,
+       newest_run, newest_run_value, valid_from AS overwritten_at
+FROM newest WHERE valid_to IS NULL AND ingested_at_utc < newest_run"""
+)

@@ -40,6 +40,7 @@ CASES = {
     "forecast_revision_error": (silver_jobs.forecast_revision_error, sql.FORECAST_REVISION_ERROR_SQL),
     "kommune_daily_average": (silver_jobs.kommune_daily_average, sql.KOMMUNE_DAILY_AVERAGE_SQL),
     "scd_invariant_check": (silver_jobs.scd_invariant_check, sql.SCD_INVARIANT_CHECK_SQL),
+    "late_version_overwrites": (silver_jobs.late_version_overwrites, sql.LATE_VERSION_OVERWRITES_SQL),
 }
 
 
