@@ -143,8 +143,8 @@ def key_revision_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def forecast_revision_error(history: DataFrame) -> DataFrame:
-    """Mean distance of earlier versions from the key's current value, by lead time.
+def _revision_distances(history: DataFrame) -> DataFrame:
+    """Per usable version: variable, whole hours of lead time and distance from the current value.
 
     The current value is the value of the key's open version, which equals
     the current-state row; it is read off the same key partition as the
@@ -162,19 +162,53 @@ def forecast_revision_error(history: DataFrame) -> DataFrame:
         & F.col("current_value").isNotNull()
         & ~F.isnan("current_value")
     )
-    lead_seconds = F.unix_micros("time_from_ts") - F.unix_micros("valid_from")
-    lead_hours = F.floor(lead_seconds / F.lit(3_600_000_000)).cast("bigint")
+    lead_micros = F.unix_micros("time_from_ts") - F.unix_micros("valid_from")
+    lead_hours = F.floor(lead_micros / F.lit(3_600_000_000)).cast("bigint")
+    return rows.select(
+        "variable",
+        lead_hours.alias("lead_hours"),
+        F.abs(F.col("value_double") - F.col("current_value")).alias("abs_diff"),
+    )
+
+
+def forecast_revision_error(history: DataFrame) -> DataFrame:
+    """Mean distance of earlier versions from the key's current value, by lead time.
+
+    Open versions count, with distance 0.
+    """
     return (
-        rows.select(
-            "variable",
-            lead_hours.alias("lead_hours"),
-            F.abs(F.col("value_double") - F.col("current_value")).alias("abs_diff"),
-        )
+        _revision_distances(history)
         .groupBy("variable", "lead_hours")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("abs_diff").alias("mean_abs_diff"))
     )
 
 
+def forecast_error_distribution(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th percentile and largest distance of versions from the current value, by lead time.
+
+    Quantiles come from Spark's mergeable sketch (rank error at most
+    ``1 / accuracy`` of the group size), so groups are summarised inside the
+    map tasks and never gathered whole.
+    """
+    return (
+        _revision_distances(history)
+        .groupBy("variable", "lead_hours")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("abs_diff", [0.5, 0.9], accuracy).alias("_q"),
+            F.max("abs_diff").alias("max_abs_diff"),
+        )
+        .select(
+            "variable",
+            "lead_hours",
+            "n",
+            F.col("_q")[0].alias("p50_abs_diff"),
+            F.col("_q")[1].alias("p90_abs_diff"),
+            "max_abs_diff",
+        )
+    )
+
+
 def late_version_overwrites(history: DataFrame) -> DataFrame:
     """Keys whose current value came from an older run delivered after a newer one.
 

@@ -103,6 +103,10 @@ def key_revision_counts(spark: SparkSession, tables: str) -> DataFrame:
     return history.key_revision_counts(versions(spark, tables))
 
 
+def forecast_error_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    return history.forecast_error_distribution(versions(spark, tables))
+
+
 def late_version_overwrites(spark: SparkSession, tables: str) -> DataFrame:
     return history.late_version_overwrites(versions(spark, tables))
 

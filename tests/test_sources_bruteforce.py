@@ -301,3 +301,30 @@ def test_station_count_approx_within_five_percent(spark, scale):
         approx = got[(h, v)]
         assert abs(approx - exact) <= math.ceil(0.05 * exact)
         assert (approx == 0) == (exact == 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_forecast_error_distribution_within_rank_error(spark, scale):
+    from tests.frames import duck
+    from airtrail.plans import reports_sql
+
+    dist_sql = reports_sql.HISTORY_CTE + """
+SELECT h.variable, CAST(floor((epoch_us(h.time_from_ts) - epoch_us(h.valid_from)) / 3600000000.0) AS BIGINT) AS lead_hours,
+       list(abs(h.value_double - c.value_double)) AS diffs
+FROM history h JOIN current c
+  ON h.station_eoi IS NOT DISTINCT FROM c.station_eoi AND h.time_from IS NOT DISTINCT FROM c.time_from
+ AND h.time_to IS NOT DISTINCT FROM c.time_to AND h.variable IS NOT DISTINCT FROM c.variable
+WHERE h.time_from_ts IS NOT NULL AND h.value_double IS NOT NULL AND NOT isnan(h.value_double)
+  AND c.value_double IS NOT NULL AND NOT isnan(c.value_double)
+GROUP BY 1, 2"""
+    want = duck(data_dir(scale), dist_sql)
+    got = {(r.variable, r.lead_hours): r for r in spark_rows(silver_gold.forecast_error_distribution(spark, data_dir(scale))).itertuples()}
+    assert len(got) == len(want)
+    for w in want.itertuples():
+        vals = sorted(w.diffs)
+        r = got[(w.variable, w.lead_hours)]
+        assert r.n == len(vals) and r.max_abs_diff == vals[-1]
+        for q, col in ((0.5, r.p50_abs_diff), (0.9, r.p90_abs_diff)):
+            rank = math.ceil(q * len(vals))
+            tol = math.ceil(0.01 * len(vals))
+            assert vals[max(rank - 1 - tol, 0)] <= col <= vals[min(rank - 1 + tol, len(vals) - 1)]
