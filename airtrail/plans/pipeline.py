@@ -13,10 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.operators import gold
+from airtrail.operators import gold, history
 from airtrail.plans.silver_gold import REPORT_AS_OF, as_timestamp_text, bronze
 from airtrail.session import new_work_dir, use_utc
-from airtrail.sources.tables import materialize_table, table_path
+from airtrail.sources.tables import materialize_table, table_path, with_zoned_timestamps
 from airtrail.streaming import ingest, silver
 
 # One-line descriptions stored with the analytical tables.
@@ -66,8 +66,6 @@ def batch_drop_counts(spark: SparkSession, tables: str, work: str | None = None)
 
 
 def _zoned(df: DataFrame) -> DataFrame:
-    from airtrail.sources.tables import with_zoned_timestamps
-
     return with_zoned_timestamps(df)
 
 
@@ -135,8 +133,6 @@ def gold_refresh(
     The silver tables are written once and gold is built from the stored
     copies, so the current-state pick runs once instead of once per table.
     """
-    from airtrail.operators import history
-
     rows = bronze(spark, tables)
     root = _stream_dirs(spark, "gold", work)
     current_path, history_path = os.path.join(root, "silver_current"), os.path.join(root, "silver_history")

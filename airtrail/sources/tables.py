@@ -53,19 +53,24 @@ def materialize_table(
     return spark.table(name)
 
 
-def publish_text_files(df: DataFrame, path_col: str, value_col: str, root: str) -> None:
+def publish_text_files(df: DataFrame, path_col: str, value_col: str, root: str, order_by: list[str]) -> None:
     """Write one text file per distinct relative path in ``path_col`` under ``root``.
 
-    Lines of a file are the ``value_col`` texts, in the frame's order within
-    the file. All files are written to a hidden staging folder first (one task
-    per file), and each finished file's folder is then renamed into place, so
-    readers of ``root`` see a file whole or not at all. A path that already
-    exists is never overwritten.
+    Lines of a file are the ``value_col`` texts ordered by ``order_by``. Each
+    file's rows are brought to one task, written to a hidden staging folder,
+    and the finished file is then renamed into place, so readers of ``root``
+    see a file whole or not at all. A path that already exists is never
+    overwritten.
     """
     spark = df.sparkSession
     staging = os.path.join(root, f"_staging-{uuid.uuid4().hex}")
-    df.select(F.col(path_col).alias("_file"), F.col(value_col).alias("value")).write.partitionBy("_file").text(
-        staging
+    (
+        df.select(F.col(path_col).alias("_file"), F.col(value_col).alias("value"), *[F.col(c) for c in order_by])
+        .repartition("_file")
+        .sortWithinPartitions("_file", *order_by)
+        .select("_file", "value")
+        .write.partitionBy("_file")
+        .text(staging)
     )
     jvm = spark.sparkContext._jvm
     Path = jvm.org.apache.hadoop.fs.Path
@@ -78,6 +83,8 @@ def publish_text_files(df: DataFrame, path_col: str, value_col: str, root: str)
             continue
         relative = jvm.java.net.URLDecoder.decode(name[len("_file=") :], "UTF-8")
         parts = [p for p in fs.listStatus(status.getPath()) if p.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one staged part for {relative}, found {len(parts)}")
         target = Path(os.path.join(root, relative))
         if fs.exists(target):
             raise FileExistsError(f"already published: {target}")

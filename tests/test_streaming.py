@@ -71,9 +71,7 @@ def _landing_folder(spark, tables, root, files=None):
     lines = read_table(spark, tables, "landing_lines")
     if files is not None:
         lines = lines.filter(F.col("source_file").isin(files))
-    publish_text_files(
-        lines.repartition("source_file").sortWithinPartitions("source_file", "line_no"), "source_file", "line", root
-    )
+    publish_text_files(lines, "source_file", "line", root, ["line_no"])
 
 
 def test_incremental_ingest_reads_each_file_once_across_restarts(spark):
