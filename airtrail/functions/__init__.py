@@ -9,6 +9,7 @@ from airtrail.functions.keys import (
     BUSINESS_KEY,
     VARIABLES,
     REQUIRED_METRICS,
+    key_partition,
     null_safe_equal,
     record_hash,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "abs_pct_change",
     "coordinates_valid",
     "interval_valid",
+    "key_partition",
     "iso_timestamp",
     "null_safe_equal",
     "number_or_null",

@@ -47,3 +47,14 @@ def record_hash() -> Column:
 def null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     """Join condition matching ``columns`` with NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+
+
+def key_partition(columns: list[str]) -> list[Column]:
+    """Window partition columns for a multi-column text key, led by a 64-bit hash of it.
+
+    The grouping is the same as by the columns alone (the hash is a function
+    of them, NULLs included), but Spark's sort compares the hash as an 8-byte
+    prefix first, which settles almost every comparison without reading the
+    text columns.
+    """
+    return [F.xxhash64(*[F.col(c) for c in columns]).alias("_key_hash"), *[F.col(c) for c in columns]]

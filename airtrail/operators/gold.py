@@ -18,6 +18,7 @@ from airtrail.functions import (
     abs_pct_change,
     coordinates_valid,
     interval_valid,
+    key_partition,
     pct_change,
     trend_label,
 )
@@ -190,7 +191,7 @@ def _series_window(descending: bool = False) -> Window:
         order = [F.col(c).desc_nulls_last() for c in SERIES_ORDER]
     else:
         order = [F.col(c).asc_nulls_first() for c in SERIES_ORDER]
-    return Window.partitionBy(*SERIES_KEY).orderBy(*order)
+    return Window.partitionBy(*key_partition(SERIES_KEY)).orderBy(*order)
 
 
 def _with_trend(df: DataFrame, prev: Column, epsilon: float) -> DataFrame:
@@ -222,14 +223,14 @@ def series_delta(geo: DataFrame, as_of, epsilon: float = TREND_EPSILON) -> DataF
     rows.write.parquet(path)
     rows = spark.read.parquet(path)
     order = [F.col(c).asc_nulls_first() for c in SERIES_ORDER]
-    in_chunk = Window.partitionBy(*SERIES_KEY, "_day").orderBy(*order)
+    in_chunk = Window.partitionBy(*key_partition(SERIES_KEY + ["_day"])).orderBy(*order)
     chunked = rows.select(
         "*",
         F.lag("value").over(in_chunk).alias("_prev_in_chunk"),
         (F.row_number().over(in_chunk) == 1).alias("_first"),
         F.lead("hour_ts").over(in_chunk).isNull().alias("_last"),
     )
-    by_day = Window.partitionBy(*SERIES_KEY).orderBy("_day")
+    by_day = Window.partitionBy(*key_partition(SERIES_KEY)).orderBy("_day")
     carried = chunked.filter("_last").select(
         F.col("station_eoi").alias("_eoi"),
         F.col("variable").alias("_var"),

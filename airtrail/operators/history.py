@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrail.functions import BUSINESS_KEY, null_safe_equal
+from airtrail.functions import BUSINESS_KEY, key_partition, null_safe_equal
 from airtrail.operators import clean
 
 # Version order of the current-state table: greatest wins.
@@ -32,7 +32,7 @@ def _latest_by(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     at most one row per key and map task is shuffled. Columns that later
     steps do not use are pruned below the window, down to the scan.
     """
-    w = Window.partitionBy(*group).orderBy(*[F.col(c).desc() for c in order])
+    w = Window.partitionBy(*key_partition(group)).orderBy(*[F.col(c).desc() for c in order])
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
@@ -59,7 +59,7 @@ def scd2_history(cleaned_rows: DataFrame, sequence: str = "_ingest_ts") -> DataF
     """
     tie_break = [c for c in VERSION_ORDER if c != sequence]
     versions = _latest_by(cleaned_rows, BUSINESS_KEY + [sequence], tie_break)
-    by_key = Window.partitionBy(*BUSINESS_KEY).orderBy(sequence)
+    by_key = Window.partitionBy(*key_partition(BUSINESS_KEY)).orderBy(sequence)
     return versions.select(
         "*",
         F.col(sequence).alias("valid_from"),
@@ -93,7 +93,7 @@ def history_as_of(history: DataFrame, at) -> DataFrame:
 
 def scd_invariant_check(history: DataFrame, current: DataFrame) -> DataFrame:
     """Count violations of the four history invariants; all are 0 when correct."""
-    by_key = Window.partitionBy(*BUSINESS_KEY).orderBy("valid_from")
+    by_key = Window.partitionBy(*key_partition(BUSINESS_KEY)).orderBy("valid_from")
     one_open = (
         history.groupBy(*BUSINESS_KEY)
         .agg(F.count_if(F.col("valid_to").isNull()).alias("open"))
@@ -128,7 +128,7 @@ def key_revision_counts(history: DataFrame) -> DataFrame:
     A value change is a version whose value differs from the key's previous
     version (NULL equal to NULL, NaN equal to NaN); first versions never count.
     """
-    by_key = Window.partitionBy(*BUSINESS_KEY).orderBy("valid_from")
+    by_key = Window.partitionBy(*key_partition(BUSINESS_KEY)).orderBy("valid_from")
     prev_value = F.lag("value_double").over(by_key)
     has_prev = F.lag("valid_from").over(by_key).isNotNull()
     per_key = (
@@ -151,7 +151,7 @@ def _revision_distances(history: DataFrame) -> DataFrame:
     history, so no join is needed. ``lead_hours`` is whole hours from
     ``valid_from`` to ``time_from_ts``, rounded down.
     """
-    by_key = Window.partitionBy(*BUSINESS_KEY)
+    by_key = Window.partitionBy(*key_partition(BUSINESS_KEY))
     current_value = F.max_by("value_double", "valid_from").over(by_key)
     rows = history.select(
         "variable", "time_from_ts", "valid_from", "value_double", current_value.alias("current_value")
@@ -217,7 +217,7 @@ def late_version_overwrites(history: DataFrame) -> DataFrame:
     next to the newest run the key was ever delivered in, and both values.
     The window runs over the key partitioning the history already has.
     """
-    by_key = Window.partitionBy(*BUSINESS_KEY)
+    by_key = Window.partitionBy(*key_partition(BUSINESS_KEY))
     newest = F.max_by(F.struct("ingested_at_utc", "value_double"), F.struct("ingested_at_utc", "valid_from"))
     rows = history.select("*", newest.over(by_key).alias("_newest"))
     return rows.filter(F.col("valid_to").isNull() & (F.col("ingested_at_utc") < F.col("_newest.ingested_at_utc"))).select(
