@@ -48,10 +48,11 @@ def test_silver_stream_equals_batch_after_split_replay_and_restart(spark):
 def test_replaying_a_batch_changes_nothing(spark):
     tables = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="replay-")
+    kept = clean.apply_drop_rules(silver_gold.bronze(spark, tables))
     rows_all = clean.cleaned(silver_gold.bronze(spark, tables))
     root = os.path.join(work, "silver")
-    silver.update_silver(rows_all, 0, root)
-    silver.update_silver(rows_all, 0, root)
+    silver.update_silver(kept, 0, root)
+    silver.update_silver(kept, 0, root)
     _same(silver.read_history(spark, root).select(*rows_all.columns, "valid_from", "valid_to"), history.scd2_history(rows_all))
 
 
