@@ -210,7 +210,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``).
     """
-    spark = pieces.sparkSession
+    spark, columns = pieces.sparkSession, pieces.columns
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sharded = stored(pieces.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))), "pieces")
     per_shard = sharded.groupBy("length", "_shard").agg(F.count("*").alias("_n"))
@@ -234,7 +234,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             run = np.searchsorted(first_rank, ranks[own], side="right") - 1
             sequence[own] = first_sequence[run] + ranks[own] - first_rank[run]
             offset[own] = at[run]
-        return {c: batch.column(c) for c in pieces.columns} | {"sequence_id": sequence, "offset": offset}
+        return {c: batch.column(c) for c in columns} | {"sequence_id": sequence, "offset": offset}
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     return map_batches(ranked, per_batch, f"{kept}, sequence_id long, offset long")

@@ -126,7 +126,10 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     bits = F.lit(0).cast("long")
     for rule in RULES:
         bits = bits.bitwiseOR(F.when(fails[rule], F.lit(rule_bit(rule)).cast("long")).otherwise(F.lit(0).cast("long")))
-    return _measured(docs, id_col, text_col).withColumn("failed_rules", bits)
+    ledger = _measured(docs, id_col, text_col).withColumn("failed_rules", bits)
+    # A filter on the ledger must not be pushed below the steps above: they would be merged into one
+    # expression that splits the text again for every word. It cannot pass a generator.
+    return ledger.select(F.inline(F.array(F.struct("*"))))
 
 
 def rejected_by(policy: str, failed_rules: Column | None = None) -> Column:
