@@ -65,7 +65,11 @@ def features(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         powers = np.cumprod(np.full(64, 0x5851F42D4C957F2D, np.uint64))
         words = np.add.reduceat(np.where(space, 0, raw).astype(np.uint64) * powers[place & 63], starts)
         yield _buckets(words ^ words >> np.uint64(29), 1), starts
-        again = np.flatnonzero(words[1:] == words[:-1]) + 1
+        repeats = np.append(False, words[1:] == words[:-1])
+        ends = np.cumsum([len(t.encode()) + 1 for t in texts])[:-1]
+        first = np.searchsorted(starts, ends)
+        repeats[first[first < len(starts)]] = False  # the word before is another text's
+        again = np.flatnonzero(repeats)
         yield np.full(len(again), _REPEAT, np.int32), starts[again]
 
 

@@ -282,6 +282,7 @@ def _blocked(texts: DataFrame, n_blocks: int) -> DataFrame:
         .repartition(n_blocks, "block")
         .write.bucketBy(n_blocks, "block")
         .option("path", new_work_dir(spark, name))
+        .option("compression", "zstd")
         .saveAsTable(name)
     )
     return spark.table(name)

@@ -23,7 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the loss of an executor.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
