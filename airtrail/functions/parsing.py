@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 # ISO date-time accepted for interval ends: date, 'T' or a space, HH:mm with
 # optional :ss, then an optional 'Z' or +HH:mm / -HH:mm offset.
-ISO_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(Z|[+-]\d{2}:\d{2})?\z"
 
 # A decimal or scientific number, or NaN / Inf / Infinity in any case.
 NUMBER_PATTERN = (
-    r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[Nn][Aa][Nn]|[Ii][Nn][Ff]([Ii][Nn][Ii][Tt][Yy])?)$"
+    r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[Nn][Aa][Nn]|[Ii][Nn][Ff]([Ii][Nn][Ii][Tt][Yy])?)\z"
 )
 
-_NO_SECONDS_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+_NO_SECONDS_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 # Text that already has seconds and a zone (nearly all rows) skips the rewrite.
-_COMPLETE_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
+_COMPLETE_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,6 +45,16 @@ def iso_timestamp(c: Column | str) -> Column:
     return text.try_cast("timestamp")
 
 
+def json_document(text: Column | str) -> Column:
+    """The one JSON value that ``text`` holds, as a variant; NULL if it does not parse or more follows.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array, which anything behind the value would break.
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    return F.when(F.try_variant_get(elements, "$[1]", "variant").isNull(), F.try_variant_get(elements, "$[0]", "variant"))
+
+
 def trimmed(c: Column | str) -> Column:
     """The text with leading and trailing white space removed."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

@@ -12,24 +12,29 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and accept repeated fields in JSON objects.
 
     Interval arithmetic and hour truncation depend on the session zone; under
     a zone with daylight saving a one-hour interval can subtract to two hours.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A field repeated in a JSON object does not make the line unreadable; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     This is the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) is a fresh folder made and set.
+    none and runs locally, as in a test, is a fresh folder made and set; on
+    a cluster other machines could not read it.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="airtrail-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

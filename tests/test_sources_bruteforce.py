@@ -205,8 +205,8 @@ def _parse_line(line):
     if not isinstance(obj, dict):
         return None
     for f in ("latitude", "longitude"):
-        if obj.get(f) is not None and not isinstance(obj[f], (int, float)):
-            return None
+        if not isinstance(obj.get(f), (int, float)):
+            obj[f] = None
     return obj
 
 

@@ -63,8 +63,6 @@ def test_drop_counts_stream_equals_batch(spark):
     src = os.path.join(work, "bronze")
     bronze.repartition(4).write.parquet(src)
     got = silver.batch_drop_counts(spark, src, bronze.schema, os.path.join(work, "out"), os.path.join(work, "cp"), 1)
-    # Files hold several ingest times, so counts of one ingest time may come from several batches.
-    got = got.groupBy("_ingest_ts").agg(*[F.sum(c).alias(c) for c in ["rows", "time_from_missing", "variable_missing", "kept"]])
     _same(got, clean.batch_drop_counts(bronze))
 
 
