@@ -41,8 +41,8 @@ def materialize_table(
     """Replace the catalog table ``name`` (stored at ``path``) with ``df``.
 
     The table carries ``comment`` as its one-line description. The old data is
-    replaced whole; the Parquet committer leaves no readable half table when a
-    write fails. Returns the stored rows.
+    removed before the new is written, so a failed write leaves no table.
+    Returns the stored rows.
     """
     spark = df.sparkSession
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
@@ -53,14 +53,15 @@ def materialize_table(
     return spark.table(name)
 
 
-def publish_text_files(df: DataFrame, path_col: str, value_col: str, root: str, order_by: list[str]) -> None:
+def publish_text_files(df: DataFrame, path_col: str, value_col: str, root: str, order_by: list[str], keep_published: bool = False) -> None:
     """Write one text file per distinct relative path in ``path_col`` under ``root``.
 
     Lines of a file are the ``value_col`` texts ordered by ``order_by``. Each
     file's rows are brought to one task, written to a hidden staging folder,
     and the finished file is then renamed into place, so readers of ``root``
     see a file whole or not at all. A path that already exists is never
-    overwritten.
+    overwritten: it raises an error, or is left as it is with ``keep_published``,
+    so that a job that was cut off can be run again.
     """
     spark = df.sparkSession
     staging = os.path.join(root, f"_staging-{uuid.uuid4().hex}")
@@ -87,6 +88,8 @@ def publish_text_files(df: DataFrame, path_col: str, value_col: str, root: str,
             raise RuntimeError(f"expected one staged part for {relative}, found {len(parts)}")
         target = Path(os.path.join(root, relative))
         if fs.exists(target):
+            if keep_published:
+                continue
             raise FileExistsError(f"already published: {target}")
         incoming = Path(os.path.join(root, f"_incoming-{uuid.uuid4().hex}"))
         fs.mkdirs(incoming)

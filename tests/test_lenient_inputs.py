@@ -87,3 +87,16 @@ def test_late_files(spark):
 def test_a_value_in_another_column_is_other_content(spark):
     rows = [("a/1", "r", dt.datetime(2031, 1, 1), 1, "same", None), ("a/2", "r", dt.datetime(2031, 1, 2), 1, None, "same")]
     assert files.redelivered_files(_bronze(spark, rows)).first().same_content is False
+
+
+def test_landing_again_adds_only_new_runs(spark, tmp_path):
+    columns = (
+        "request_id bigint, run_ts string, station_name string, station_eoi string, kommune string, latitude double, "
+        "longitude double, variable string, http_status int, body string"
+    )
+    body = '{"data": {"time": [{"from": "a", "to": "b", "variables": {"AQI": {"value": %d}}}]}}'
+    runs = [(i, f"2031-01-0{i}T00:00:00Z", "n", "e", "k", 1.0, 2.0, "AQI", 200, body % i) for i in (1, 2)]
+    assert responses.land_forecast_runs(spark.createDataFrame(runs[:1], columns), str(tmp_path)).count() == 1
+    changed = [(*runs[0][:-1], body % 9), runs[1]]
+    landed = responses.land_forecast_runs(spark.createDataFrame(changed, columns), str(tmp_path)).collect()
+    assert sorted(r.value for r in landed) == ["1", "2"]
