@@ -53,6 +53,12 @@ def _chunks(text: str) -> list[str]:
     return _SINGLE_SPACE.split(text) if odd else text.split(" ")
 
 
+def read_ranks(lines: bytes) -> dict[bytes, int]:
+    """The rank of each token, from lines of a base64 token and its rank."""
+    pairs = (line.split() for line in lines.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 class BytePairCodec:
     """Encoder and decoder of one rank table: token bytes to rank, the rank being the id."""
 
@@ -74,8 +80,7 @@ class BytePairCodec:
 
     @classmethod
     def from_lines(cls, lines: bytes) -> BytePairCodec:
-        pairs = (line.split() for line in lines.splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
+        return cls(read_ranks(lines))
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""

@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrail.llm.byte_bpe import shared_codec
 from airtrail.llm.tables import map_batches, stored
+from airtrail.llm.tokenizer import token_ids
 
 #: Up to which share of a sequence pieces are small, and in how many groups the others are
 #: rounded up: all pairs are tried, and the plan with the fewest sequences is taken.
@@ -188,9 +188,8 @@ def token_pieces(docs: DataFrame, rank_file: str, end_id: int, capacity: int, id
 
     def per_batch(batch: pa.RecordBatch) -> dict:
         rows = []
-        texts = (text.as_py() or "" for text in batch.column("text"))
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), shared_codec(name).encode_all(texts), strict=True):
-            ids += end
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            ids = token_ids(name, text.as_py() or "").tobytes() + end
             n = len(ids) // 4
             cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
             rows += [

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.llm.byte_bpe import shared_codec
 from airtrail.llm.tables import map_batches
+from airtrail.llm.tokenizer import token_ids
 from airtrail.session import path_exists
 
 ENTRY = "doc_id long, source string, lang string, tokenizer string, docs long, tokens long"
@@ -32,8 +32,7 @@ def _counted(changes: DataFrame, rank_file: str) -> DataFrame:
     name = rank_file.rsplit("/", 1)[-1]
 
     def per_batch(batch: pa.RecordBatch) -> dict:
-        texts = (text.as_py() or "" for text in batch.column("text"))
-        n = [len(ids) // 4 for ids in shared_codec(name).encode_all(texts)]
+        n = [len(token_ids(name, text.as_py() or "")) for text in batch.column("text")]
         one = pa.array([1] * len(n), pa.int64())
         return {c: batch.column(c) for c in ("doc_id", "source", "lang", "tokenizer")} | {
             "docs": one,

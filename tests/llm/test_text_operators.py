@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 
 from airtrail.llm import html_text, language_model, packing, quality_classifier, quality_rules, simhash
 from airtrail.llm import suffix_dedup, token_counts, topk_search
-from airtrail.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, encode_decode, encoding_digests
+from airtrail.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, encode_decode, encoding_digests, shared_codec
 from airtrail.llm.suffix_array import suffix_array
+from airtrail.llm.tokenizer import token_ids
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -292,3 +293,10 @@ def test_checksum_of_ids(spark):
 
     rows = spark.range(50).select(F.col("id").alias("doc_id")).select("doc_id", fold(7).alias("f")).collect()
     assert all(r.f == zlib.crc32(str(r.doc_id).encode()) % 7 for r in rows)
+
+
+def test_long_white_space_is_encoded_like_other_text(spark):
+    spark.sparkContext.addFile(RANKS)
+    for text in ("", "a b", "word" + " " * 100_500 + "word", " \n" * 60_000):
+        expected = shared_codec("byte_bpe_50k.tiktoken").encode(text)
+        assert token_ids("byte_bpe_50k.tiktoken", text).tobytes() == expected
