@@ -130,16 +130,17 @@ def gold_refresh(
 ) -> DataFrame:
     """Store the current-state and history tables built from bronze, then the six analytical tables.
 
-    The silver tables are written once and gold is built from the stored
-    copies, so the current-state pick runs once instead of once per table.
+    The history is written once. The current state is its open versions, and
+    gold is built from the stored copy of both.
     """
     rows = bronze(spark, tables)
     root = _stream_dirs(spark, "gold", work)
-    current_path, history_path = os.path.join(root, "silver_current"), os.path.join(root, "silver_history")
-    history.current_from_bronze(rows).write.mode("overwrite").parquet(current_path)
-    history.history_from_bronze(rows).write.mode("overwrite").parquet(history_path)
-    current = _zoned(spark.read.parquet(current_path))
-    versions = _zoned(spark.read.parquet(history_path))
+    path = os.path.join(root, "silver_history")
+    versions = history.history_from_bronze(rows).withColumn("is_open", F.col("valid_to").isNull().cast("int"))
+    versions.write.mode("overwrite").partitionBy("is_open").parquet(path)
+    stored = _zoned(spark.read.parquet(path))
+    current = stored.filter("is_open = 1").drop("is_open", "valid_from", "valid_to")
+    versions = stored.drop("is_open")
     return refresh_gold(spark, current, versions, database, os.path.join(root, "tables"), as_of)
 
 

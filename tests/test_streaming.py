@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from airtrail.operators import clean, history
-from airtrail.plans import silver_gold
+from airtrail.plans import pipeline, silver_gold
 from airtrail.sources import landing, responses
 from airtrail.sources.tables import publish_text_files, read_table
 from airtrail.streaming import ingest, silver
@@ -56,6 +56,32 @@ def test_replaying_a_batch_changes_nothing(spark):
     _same(silver.read_history(spark, root).select(*rows_all.columns, "valid_from", "valid_to"), history.scd2_history(rows_all))
 
 
+def test_readers_see_whole_batches(spark):
+    bronze = silver_gold.bronze(spark, data_dir("sf0.001"))
+    kept = clean.apply_drop_rules(bronze)
+    middle = bronze.agg(F.percentile_approx(F.unix_micros("_ingest_ts"), 0.5)).first()[0]
+    old, new = kept.filter(F.unix_micros("_ingest_ts") <= middle), kept.filter(F.unix_micros("_ingest_ts") > middle)
+    root = os.path.join(tempfile.mkdtemp(prefix="readers-"), "silver")
+    assert silver.read_current(spark, root) is None
+    silver.update_silver(old, 0, root)
+    history_before, current_before = silver.read_history(spark, root), silver.read_current(spark, root)
+    silver.update_silver(new, 1, root)
+    # Tables opened before the second batch still show the first one alone.
+    _same(history_before, history.history_from_bronze(old).select(*history_before.columns))
+    _same(current_before, history.current_from_bronze(old).select(*current_before.columns))
+    _same(silver.read_current(spark, root), history.current_from_bronze(kept).select(*current_before.columns))
+
+
+def test_gold_tables_equal_those_built_from_bronze(spark):
+    tables = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="gold-")
+    counts = pipeline.gold_refresh(spark, tables, database="gold_test", work=work)
+    assert {r.table_name for r in counts.collect()} == set(pipeline.GOLD_COMMENTS)
+    for name in pipeline.GOLD_COMMENTS:
+        want = getattr(silver_gold, name)(spark, tables)
+        _same(spark.table(f"gold_test.{name}").select(*want.columns), want)
+
+
 def test_drop_counts_stream_equals_batch(spark):
     tables = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="counts-")
