@@ -233,7 +233,7 @@ def _ordered(length: int):
     return run
 
 
-def _cut(length: int, with_text: bool):
+def _cut(length: int, with_text: bool, only_cut: bool):
     """What is left of each text of a block."""
 
     def run(texts: pa.Table, spans: pa.Table) -> pa.Table:
@@ -254,7 +254,7 @@ def _cut(length: int, with_text: bool):
                         "n_removed": len(text) - len(kept),
                         "n_spans": len(removed),
                         "kept_sha256": hashlib.sha256(kept).hexdigest(),
-                        "kept": kept if with_text else None,
+                        "kept": kept if with_text and (removed or not only_cut) else None,
                     }
                 )
         kinds = [("digest", pa.string()), ("first", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())]
@@ -289,11 +289,12 @@ def _blocked(texts: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True, only_cut: bool = False
 ) -> DataFrame:
     """``doc_id``, ``digest`` of the text, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept`` bytes.
 
-    ``kept`` is null unless ``with_text``.
+    ``kept`` is null unless ``with_text``. With ``only_cut`` it is also null where nothing was
+    removed, so that texts the caller has already are not moved again.
     """
     texts = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
@@ -310,20 +311,22 @@ def remove_repeats(
     candidates = stored(
         blocks.groupBy("block")
         .cogroup(shared.groupBy("block"))
-        .applyInArrow(_candidates(length), "anchor long, window binary, doc long, block long, row long, at long")
-        .withColumn("id", F.xxhash64("window")),
+        .applyInArrow(_candidates(length), "anchor long, window binary, doc long, block long, row long, at long"),
         "windows",
     )
+    # The id is worked out from the window where it is needed: hashes do not compress in files and shuffles.
+    id_of = F.xxhash64("window").alias("id")
     settled = (
-        candidates.groupBy("anchor", "window", "id")
+        candidates.groupBy("anchor", "window")
         .agg(F.min("doc").alias("first"), F.count("*").alias("n"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
+        .select("anchor", "window", "first", "n", id_of)
         .mapInArrow(_ordered(length), "id long, first long, earlier array<struct<from: long, to: long>>")
     )
     whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to")))
     spans = (
-        candidates.select("id", "doc", "block", "row", "at", F.octet_length("window").cast("long").alias("size"))
+        candidates.select(id_of, "doc", "block", "row", "at", F.octet_length("window").cast("long").alias("size"))
         .join(settled, "id")
         .select("block", "row", "at", F.explode(F.when(F.col("doc") > F.col("first"), whole).otherwise(F.col("earlier"))).alias("s"))
         .select("block", "row", (F.col("at") + F.col("s.from")).alias("from"), (F.col("at") + F.col("s.to")).alias("to"))
@@ -332,7 +335,7 @@ def remove_repeats(
         blocks.groupBy("block")
         .cogroup(spans.groupBy("block"))
         .applyInArrow(
-            _cut(length, with_text),
+            _cut(length, with_text, only_cut),
             "digest string, first long, n_removed long, n_spans long, kept_sha256 string, kept binary",
         )
     )

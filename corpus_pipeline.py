@@ -50,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the passages that documents with smaller ids already hold."""
     digest = "_document_digest"
     keyed = _keyed(docs).withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
-    found = suffix_dedup.remove_repeats(keyed, queries.REPEAT_BYTES, id_col=_KEY)
+    found = suffix_dedup.remove_repeats(keyed, queries.REPEAT_BYTES, id_col=_KEY, only_cut=True)
     # A cut can fall inside a character; what is left of it becomes the replacement character.
     left = found.filter("n_removed > 0").select(
         F.col("doc_id").alias(_KEY), F.col("digest").alias(digest), F.make_valid_utf8(F.col("kept").cast("string")).alias("_left")
