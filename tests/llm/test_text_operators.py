@@ -280,6 +280,20 @@ def test_page_text():
     assert html_text.read_page("") == ""
 
 
+def test_wrapper_names_do_not_hide_the_article():
+    story = "<p>A long story about a river.</p>"
+    for name in ("content with-sidebar", "no-sidebar", "menu-open", "has-ads"):
+        assert html_text.read_page(f"<div class='{name}'>{story}</div>") == "A long story about a river."
+    for wrapper in ("<div class=sidebar>", "<form>", "<div class=page><div id=search>", "<div class=modal><main>"):
+        page = f"<p>Home</p>{wrapper}<nav>Menu</nav><article>{story}<div class=comments><article>Nice!</article></div></article>"
+        assert html_text.read_page(page) == "A long story about a river."
+    # Short articles in side branches and those of comments are not the page's own.
+    page = f"{story}<aside><article>More news</article></aside><div class=comments><article>{story * 3}</article></div>"
+    assert html_text.read_page(page) == "A long story about a river."
+    assert html_text.read_page(f"<article>{story}</article><div class=site-footer>End</div>") == "A long story about a river."
+    assert html_text.read_page(f"{story}<div class=site-footer>End</div><div class=cookie-notice>We use</div>") == "A long story about a river."
+
+
 def test_site_template_is_cut(spark):
     rows = [(i, f"https://a.example/{i}", f"<div class=x1>Join our club</div><div class=x2>Story number {i}</div>", 1) for i in range(20)]
     rows += [(50, "https://b.example/", "<div class=x1>Join our club</div>", 1), (51, None, None, 1)]
