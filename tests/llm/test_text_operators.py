@@ -294,6 +294,17 @@ def test_wrapper_names_do_not_hide_the_article():
     assert html_text.read_page(f"{story}<div class=site-footer>End</div><div class=cookie-notice>We use</div>") == "A long story about a river."
 
 
+def page_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"https://a.example/{i}", html) for i, html in enumerate(pages)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_paragraphs_beside_a_repeated_one_stay(spark):
+    pages = [f"<div><p>By our staff</p><p>Story number {i}</p><p>It ends {i} days later</p></div>" for i in range(20)]
+    assert page_texts(spark, pages) == [f"Story number {i} It ends {i} days later" for i in range(20)]
+
+
 def test_site_template_is_cut(spark):
     rows = [(i, f"https://a.example/{i}", f"<div class=x1>Join our club</div><div class=x2>Story number {i}</div>", 1) for i in range(20)]
     rows += [(50, "https://b.example/", "<div class=x1>Join our club</div>", 1), (51, None, None, 1)]
