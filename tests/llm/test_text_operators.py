@@ -305,6 +305,12 @@ def test_paragraphs_beside_a_repeated_one_stay(spark):
     assert page_texts(spark, pages) == [f"Story number {i} It ends {i} days later" for i in range(20)]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    story = "<div class=x1>Join our club</div><div class=x2>Story number {}</div>"
+    pages = [story.format(0)] * 180 + [story.format(i) for i in range(1, 20)]
+    assert page_texts(spark, pages) == ["Story number 0"] * 180 + [f"Story number {i}" for i in range(1, 20)]
+
+
 def test_site_template_is_cut(spark):
     rows = [(i, f"https://a.example/{i}", f"<div class=x1>Join our club</div><div class=x2>Story number {i}</div>", 1) for i in range(20)]
     rows += [(50, "https://b.example/", "<div class=x1>Join our club</div>", 1), (51, None, None, 1)]
