@@ -311,6 +311,17 @@ def test_copies_of_a_page_are_no_template(spark):
     assert page_texts(spark, pages) == ["Story number 0"] * 180 + [f"Story number {i}" for i in range(1, 20)]
 
 
+def test_every_template_of_a_host_is_cut(spark):
+    kinds = ("news", "blog", "shop")
+    pages = [f"<div class={kinds[i % 3]}><div>Our {kinds[i % 3]}</div><p>Story number {i}</p></div>" for i in range(60)]
+    assert page_texts(spark, pages) == [f"Story number {i}" for i in range(60)]
+
+
+def test_versions_of_one_post_are_no_template(spark):
+    pages = [f"<div id=post-{i // 10}><p>Story number {i // 10}</p><p>Seen {i} times</p></div>" for i in range(40)]
+    assert page_texts(spark, pages) == [f"Story number {i // 10} Seen {i} times" for i in range(40)]
+
+
 def test_site_template_is_cut(spark):
     rows = [(i, f"https://a.example/{i}", f"<div class=x1>Join our club</div><div class=x2>Story number {i}</div>", 1) for i in range(20)]
     rows += [(50, "https://b.example/", "<div class=x1>Join our club</div>", 1), (51, None, None, 1)]
