@@ -8,8 +8,9 @@ fixed size whatever the corpus.
 
 Learning is distributed. Every executor counts tokens, then sums the gradient of
 the weights over its texts; the sums meet in one fixed-size table and give one
-step per weight, scaled by its curvature. A few more gradient rounds, over one
-in ``TUNING_SHARE`` training texts, set how much each kind of feature counts.
+step per weight, scaled by its curvature. A few more gradient rounds set how much
+each kind of feature counts. They cover all training texts: what the model expects
+depends on the context alone, so equal contexts are counted first and taken once.
 
 The ``CLASSES * CLASS_SIZE`` most common tokens have outcomes of their own. All
 others share one outcome and are told apart by their counts, with one further
@@ -36,7 +37,6 @@ CLASS_SIZE = 64
 ROW_BITS = 14
 #: Common tokens whose counts every task holds; the counts of others are joined.
 HELD_COUNTS = 200_000
-TUNING_SHARE = 50
 TUNING_ROUNDS = 5
 #: How many observations the class-wide distribution is worth in a feature's row.
 PRIOR = 30.0
@@ -120,15 +120,20 @@ class MaxEntModel:
         return np.where(self.sorted[at] == hashes, self.numbers[at], _WORDS)
 
     @staticmethod
-    def contexts(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of the context features of each token, one row per template."""
+    def before(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The last two tokens before each token, as one number."""
         before = np.full((2, len(numbers)), _WORDS + 1)
         starts = np.append(0, ends[:-1])
         before[0, 1:], before[1, 2:] = numbers[:-1], numbers[:-2]
         before[0, starts] = before[1, starts] = _WORDS + 1
         second = starts + 1
         before[1, second[second < ends]] = _WORDS + 1
-        last, skipped = before.astype(np.uint64)
+        return before[0] * 4099 + before[1]
+
+    @staticmethod
+    def features(before: np.ndarray) -> np.ndarray:
+        """Hashes of the context features, one row per template."""
+        last, skipped = np.stack(np.divmod(before, 4099)).astype(np.uint64)
         return np.stack((last * np.uint64(3), (last * np.uint64(4099) + skipped) * np.uint64(3) + np.uint64(1), skipped * np.uint64(3) + np.uint64(2)))
 
     @staticmethod
@@ -143,7 +148,7 @@ class MaxEntModel:
 
     def outcomes(self, numbers: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows per template and outcome of each choice of class, and of each choice within a class."""
-        contexts = self.contexts(numbers, ends)
+        contexts = self.features(self.before(numbers, ends))
         group = self.group(numbers)
         for i in range(0, len(numbers), 1 << 15):
             own = slice(i, i + (1 << 15))
@@ -156,33 +161,58 @@ class MaxEntModel:
         """The class of each outcome. They are dealt by count in turn, so each class has common and rarer ones."""
         return np.where(numbers < _WORDS, numbers % CLASSES, CLASSES)
 
-    def logs(self, numbers: np.ndarray, ends: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
-        """Natural log probability of each text's outcomes; adds to the ``gradient`` of the shares."""
-        contexts = self.contexts(numbers, ends)
+    def logs(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Natural log probability of each text's outcomes."""
+        contexts = self.features(self.before(numbers, ends))
         group = self.group(numbers)
         out = np.zeros(len(numbers))
         for i in range(0, len(numbers), 1 << 13):
             own = np.arange(i, min(i + (1 << 13), len(numbers)))
-            out[own] += self._step(0, self.row(contexts[:, own], CLASSES), group[own], self.class_bias, gradient)
+            out[own] += self._step(0, self.row(contexts[:, own], CLASSES), group[own], self.class_bias)
             known = own[group[own] < CLASSES]
             rows = self.row(contexts[:, known], group[known])
-            out[known] += self._step(1, rows, numbers[known] // CLASSES, self.word_bias[group[known]], gradient)
+            out[known] += self._step(1, rows, numbers[known] // CLASSES, self.word_bias[group[known]])
         return np.add.reduceat(out, np.append(0, ends[:-1]))
 
-    def _step(self, level: int, rows: np.ndarray, outcome: np.ndarray, bias: np.ndarray, gradient: np.ndarray | None) -> np.ndarray:
-        width, at = bias.shape[-1], np.arange(len(outcome))
-        logits = np.zeros((len(outcome), width), np.float32) + bias
+    def _logits(self, level: int, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        width = bias.shape[-1]
+        logits = np.zeros((rows.shape[1], width), np.float32) + bias
         for t in range(_TEMPLATES):
             logits += self.shares[level, t] * self.rows[rows[t], :width]
-        chosen = logits[at, outcome]
+        return logits
+
+    def _step(self, level: int, rows: np.ndarray, outcome: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        logits = self._logits(level, rows, bias)
+        chosen = logits[np.arange(len(outcome)), outcome]
         np.exp(logits, out=logits)
-        total = logits.sum(1)
-        if gradient is not None:
-            for t in range(_TEMPLATES):
-                weights = self.rows[rows[t], :width]
-                expected = (weights * logits).sum(1) / total
-                gradient[level, t] += (weights[at, outcome] - expected).sum()
-        return chosen - np.log(total)
+        return chosen - np.log(logits.sum(1))
+
+    def observed(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Sum of the weights of what was seen, by level and template."""
+        total = np.zeros((2, _TEMPLATES))
+        for i, (rows, outcome) in enumerate(self.outcomes(numbers, ends)):
+            total[i % 2] += self.rows[rows, outcome].sum(1, dtype=np.float64)
+        return total
+
+    def expected(self, choices: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Sum of the weights that the model expects where each of the ``choices`` is made ``n`` times."""
+        total = np.zeros((2, _TEMPLATES))
+        before, node = np.divmod(choices, CLASSES + 1)
+        for level, own in enumerate((np.flatnonzero(node == CLASSES), np.flatnonzero(node < CLASSES))):
+            for i in range(0, len(own), 1 << 13):
+                at = own[i : i + (1 << 13)]
+                rows = self.row(self.features(before[at]), node[at])
+                bias = self.word_bias[node[at]] if level else self.class_bias
+                chances = np.exp(self._logits(level, rows, bias))
+                times = n[at] / chances.sum(1)
+                for t in range(_TEMPLATES):
+                    total[level, t] += times @ np.einsum("ij,ij->i", self.rows[rows[t], : chances.shape[1]], chances)
+        return total
+
+    def choices(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Each token's choice of class and, for those with outcomes of their own, the choice within it."""
+        before, group = self.before(numbers, ends) * (CLASSES + 1), self.group(numbers)
+        return np.concatenate((before + CLASSES, (before + group)[group < CLASSES]))
 
 
 def _summed(parts: DataFrame) -> np.ndarray:
@@ -227,25 +257,54 @@ def train(texts: DataFrame, counts: DataFrame, n_tokens: int) -> MaxEntModel:
     shares = [part.sum(0) + 1e-3 for part in (seen[:half], seen[half:])]
     expected = np.repeat([share / share.sum() for share in shares], half, axis=0)
     model.rows = np.log((seen + PRIOR * expected) / ((seen.sum(1, keepdims=True) + PRIOR) * expected)).astype(np.float32)
-    tuning = stored(texts.filter(F.pmod(F.xxhash64("text"), F.lit(TUNING_SHARE)) == 0).select("text"), "tuning")
+    tune(model, texts, n_tokens)
+    return model
 
-    for _ in range(TUNING_ROUNDS):
 
-        def gradients(batches: Iterator[pa.RecordBatch], model: MaxEntModel = model) -> Iterator[pa.RecordBatch]:
-            total, n = np.zeros((2, _TEMPLATES)), 0
-            for _, part in _parts(batches):
-                hashes, ends = tokens(part)
-                model.logs(model.number(hashes), ends, total)
-                n += len(hashes)
-            yield pa.RecordBatch.from_pydict({"n": [n], "gradient": [total.ravel().tolist()]})
+def tune(model: MaxEntModel, texts: DataFrame, n_tokens: int) -> None:
+    """Set how much each kind of feature counts, by gradient rounds over all ``texts``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        observed = np.zeros((2, _TEMPLATES))
+        held: list[np.ndarray] = []
 
-        sums = tuning.mapInArrow(gradients, "n long, gradient array<double>").agg(
-            F.sum("n"), *(F.sum(F.col("gradient")[i]) for i in range(2 * _TEMPLATES))
+        def rows() -> pa.RecordBatch:
+            choices, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_pydict({"choice": choices, "n": n.astype(np.float64)})
+
+        for _, part in _parts(batches):
+            hashes, ends = tokens(part)
+            numbers = model.number(hashes)
+            observed += model.observed(numbers, ends)
+            held.append(model.choices(numbers, ends))
+            if sum(map(len, held)) > 8_000_000:
+                yield rows()
+                held.clear()
+        if held:
+            yield rows()
+        # The sums of what was seen have numbers below 0.
+        yield pa.RecordBatch.from_pydict({"choice": np.arange(-observed.size, 0), "n": observed.ravel()})
+
+    counts = texts.select("text").mapInArrow(counted, "choice long, n double").groupBy("choice").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "choices")
+    observed = np.zeros(2 * _TEMPLATES)
+    for row in counts.filter("choice < 0").collect():
+        observed[row.choice] = row.n
+    choices = counts.filter("choice >= 0")
+
+    for _ in range(TUNING_ROUNDS if n_tokens else 0):
+
+        def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((2, _TEMPLATES))
+            for batch in batches:
+                total += model.expected(batch.column("choice").to_numpy(), batch.column("n").to_numpy())
+            yield pa.RecordBatch.from_pydict({"expected": [total.ravel().tolist()]})
+
+        sums = choices.mapInArrow(expected, "expected array<double>").agg(
+            *(F.sum(F.col("expected")[i]) for i in range(2 * _TEMPLATES))
         ).first()
-        if not sums[0]:
-            break
-        model.shares = model.shares + (np.array(sums[1:]) / sums[0]).reshape(2, _TEMPLATES).astype(np.float32)
-    return model
+        gradient = (observed - np.array(sums, np.float64)) / n_tokens
+        model.shares = model.shares + gradient.reshape(2, _TEMPLATES).astype(np.float32)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

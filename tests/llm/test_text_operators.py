@@ -245,6 +245,31 @@ def test_language_model(docs, no_docs):
     assert language_model.score_texts(no_docs, held_out).count() == 0
 
 
+def test_language_model_is_tuned_on_all_texts(spark):
+    texts = ["the river runs", "a stone by the river"] + ["the lamp by the stone"] * 3
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(2)
+    hashes, ends = language_model.tokens(texts)
+    words, n = np.unique(hashes, return_counts=True)
+    model = language_model.MaxEntModel(words[np.argsort(-n)])
+    model.rows = np.random.default_rng(1).normal(size=model.rows.shape).astype(np.float32)
+    numbers = model.number(hashes)
+    # A plain climb on the likelihood of all texts, by differences.
+    plain = language_model.MaxEntModel(words[np.argsort(-n)])
+    plain.rows = model.rows
+    for _ in range(language_model.TUNING_ROUNDS):
+        start, slopes = plain.shares.copy(), np.zeros_like(plain.shares)
+        for i in np.ndindex(start.shape):
+            ends_of_step = []
+            for step in (0.01, -0.01):
+                plain.shares = start.copy()
+                plain.shares[i] += step
+                ends_of_step.append(plain.logs(numbers, ends).sum())
+            slopes[i] = (ends_of_step[0] - ends_of_step[1]) / 0.02 / len(hashes)
+        plain.shares = start + slopes
+    language_model.tune(model, rows, len(hashes))
+    assert model.shares == pytest.approx(plain.shares, abs=0.01)
+
+
 def test_language_model_probabilities_sum_to_one():
     model = language_model.MaxEntModel(np.arange(language_model._WORDS, dtype=np.int64))
     model.rows = np.random.default_rng(1).normal(size=model.rows.shape).astype(np.float32)
