@@ -2,8 +2,8 @@
 
 Documents arrive in numbered batches of changes: ``upsert`` (new or changed
 text) and ``delete``. Each batch is tokenized once and stored as signed
-entries: what a document adds now, and minus what it added before. Totals are
-the sums of those entries, so no batch ever rescans the corpus.
+entries: what a document adds now, and minus what it added before. The sums of
+those entries are stored with the batch, and totals add up these few rows only.
 
 A batch is one folder that appears whole when its write commits. Committing a
 batch again changes nothing, so a job may be run again after any failure.
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.llm.tables import map_batches
+from airtrail.llm.tables import map_batches, stored
 from airtrail.llm.tokenizer import token_ids
 from airtrail.session import path_exists
 
@@ -74,11 +74,18 @@ def commit_batch(changes: DataFrame, ledger: str, batch: int, rank_file: str) ->
             .filter("docs != 0 or tokens != 0")
         )
         entries = entries.unionByName(before.withColumns({"docs": -F.col("docs"), "tokens": -F.col("tokens")}))
-    entries.write.mode("overwrite").parquet(f"{ledger}/batch={batch}")
+    entries = stored(entries, "token_entries")
+    sums = entries.groupBy("source", "lang", "tokenizer").agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
+    # One write, so that a batch never has entries without their sums.
+    both = entries.withColumn("kind", F.lit("entry")).unionByName(sums.withColumn("kind", F.lit("sum")), allowMissingColumns=True)
+    both.write.mode("overwrite").partitionBy("kind").parquet(f"{ledger}/batch={batch}")
 
 
-def _entries(spark: SparkSession, ledger: str, batches: int) -> DataFrame:
-    return spark.read.schema(ENTRY).parquet(*(f"{ledger}/batch={b}" for b in range(batches)))
+def _entries(spark: SparkSession, ledger: str, batches: int, kind: str = "entry") -> DataFrame:
+    """The entries of each document in the first ``batches``, or with ``kind`` "sum" the sums of each batch."""
+    folders = (f"{ledger}/batch={b}" for b in range(batches))
+    rows = spark.read.schema(ENTRY + ", kind string").option("basePath", ledger).parquet(*folders)
+    return rows.filter(F.col("kind") == kind).drop("kind", "batch")
 
 
 def token_totals(spark: SparkSession, ledger: str) -> DataFrame:
@@ -87,7 +94,7 @@ def token_totals(spark: SparkSession, ledger: str) -> DataFrame:
     while committed(spark, ledger, batches):
         batches += 1
     return (
-        _entries(spark, ledger, batches)
+        _entries(spark, ledger, batches, "sum")
         .groupBy("source", "lang", "tokenizer")
         .agg(F.sum("docs").alias("n_docs"), F.sum("tokens").alias("n_tokens"))
         .filter("n_docs != 0 or n_tokens != 0")

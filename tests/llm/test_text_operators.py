@@ -209,6 +209,13 @@ def test_token_ledger(spark, tmp_path):
     same(found, [("b", "en", 1, 1), (None, "en", 1, 0)])
     with pytest.raises(ValueError):
         token_counts.commit_batch(first, ledger, 5, RANKS)
+    token_counts.commit_batch(first.limit(0), ledger, 2, RANKS)
+    totals = token_counts.token_totals(spark, ledger)
+    same(totals.select("source", "lang", "n_docs", "n_tokens").collect(), [("b", "en", 1, 1), (None, "en", 1, 0)])
+    # Totals read one row for each sum of a batch, and no document's entries.
+    sums = token_counts._entries(spark, ledger, 3, "sum")
+    assert sums.filter("doc_id is not null").count() == 0
+    same(sums.select("source", "docs", "tokens").collect(), [("a", 2, 3), (None, 1, 0), ("a", -2, -3), ("b", 1, 1)])
 
 
 def test_top_k_equals_brute_force(spark):
