@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrail.llm import byte_bpe, html_text, language_model, packing, quality_classifier, quality_rules, simhash
-from airtrail.llm import suffix_dedup, token_counts, topk_search
+from airtrail.llm import suffix_dedup, token_alignment, token_counts, topk_search, vector_links
 from airtrail.llm.tables import read, tokenizer_dir
 from airtrail.session import new_work_dir
 
@@ -21,6 +21,8 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 SHINGLE_WORDS = 3
 FINGERPRINT_BITS = 3
+#: Cosine from which two vectors of a label are near-duplicates.
+VECTOR_COSINE = 0.93
 REPEAT_BYTES = 50
 
 
@@ -108,3 +110,15 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.main_text(read(spark, root, "pages"))
+
+
+def token_links(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their pairs are."""
+    folder = tokenizer_dir(tokenizers)
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return token_alignment.align(read(spark, root, "documents"), *files)
+
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors of equal label."""
+    return vector_links.near_vectors(read(spark, root, "embeddings"), VECTOR_COSINE)
