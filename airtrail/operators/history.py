@@ -85,6 +85,31 @@ def history_from_bronze(bronze: DataFrame) -> DataFrame:
     return versions.select(*cols, "valid_from", "valid_to")
 
 
+def add_versions(history: DataFrame, new: DataFrame) -> DataFrame:
+    """``history`` with the versions of ``new``, another history, in their places.
+
+    Both may hold a version of the same key and ingest time; the tie-break of
+    ``scd2_history`` picks one, as if all rows had come together.
+    """
+    rows = (h.drop("valid_from", "valid_to") for h in (history, new))
+    merged = scd2_history(next(rows).unionByName(next(rows), allowMissingColumns=True))
+    return merged.select(*(c for c in merged.columns if c not in ("valid_from", "valid_to")), "valid_from", "valid_to")
+
+
+def replaced_keys(withdrawn: DataFrame, repaired: DataFrame) -> DataFrame:
+    """What became of the keys of ``withdrawn``, rows of a current state, in the ``repaired`` one."""
+    old = withdrawn.select(*BUSINESS_KEY, F.col("source_file").alias("withdrawn_file"), F.col("value_double").alias("old_value"))
+    new = repaired.select(*BUSINESS_KEY, F.col("source_file").alias("new_file"), F.col("value_double").alias("new_value"))
+    return old.join(new, null_safe_equal(old, new, BUSINESS_KEY), "left").select(
+        *(old[c] for c in BUSINESS_KEY),
+        F.when(F.col("new_file").isNull(), "removed").otherwise("restored").alias("action"),
+        "withdrawn_file",
+        "old_value",
+        "new_file",
+        "new_value",
+    )
+
+
 def history_as_of(history: DataFrame, at) -> DataFrame:
     """The version of every key valid at ``at``; keys not yet known are absent."""
     at = F.lit(at).cast("timestamp") if not hasattr(at, "alias") else at

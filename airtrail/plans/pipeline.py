@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.operators import gold, history
+from airtrail.operators import alerts, files, gold, history
 from airtrail.plans.silver_gold import REPORT_AS_OF, as_timestamp_text, bronze
 from airtrail.session import new_work_dir, use_utc
 from airtrail.sources.tables import materialize_table, table_path, with_zoned_timestamps
@@ -39,19 +39,11 @@ def _stream_dirs(spark: SparkSession, name: str, work: str | None) -> str:
 
 
 def cleaned_stream(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
-    """The cleaned view, built by streaming the bronze table through the clean step."""
+    """The cleaned view, built by the stream that also feeds the current-state and history tables."""
     use_utc(spark)
-    source = table_path(tables, "bronze_rows")
-    root = _stream_dirs(spark, "cleaned", work)
-    out = silver.cleaned_stream(
-        spark,
-        source,
-        _bronze_schema(spark, source),
-        os.path.join(root, "cleaned"),
-        os.path.join(root, "drop_counts"),
-        os.path.join(root, "_checkpoint"),
-    )
-    return _zoned(out)
+    root = _stream_dirs(spark, "silver", work)
+    update_silver_tables(spark, table_path(tables, "bronze_rows"), root)
+    return _zoned(silver.read_cleaned(spark, root))
 
 
 def batch_drop_counts(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -91,6 +83,25 @@ def silver_incremental_update(spark: SparkSession, tables: str, work: str | None
     return _zoned(silver.read_history(spark, root))
 
 
+def forecast_alert_feed(
+    spark: SparkSession, tables: str, level: float = alerts.POOR, work: str | None = None
+) -> DataFrame:
+    """Every alert that the bronze stream gave rise to, each sent once however often the job is run."""
+    use_utc(spark)
+    root = _stream_dirs(spark, "alerts", work)
+    source = table_path(tables, "bronze_rows")
+    silver.silver_incremental_update(
+        spark,
+        source,
+        _bronze_schema(spark, source),
+        root,
+        os.path.join(root, "_checkpoint"),
+        only=F.col("variable") == alerts.INDEX_VARIABLE,
+        alert_level=level,
+    )
+    return _zoned(silver.read_alerts(spark, root))
+
+
 def refresh_gold(
     spark: SparkSession, current: DataFrame, history: DataFrame, database: str, location: str, as_of: str
 ) -> DataFrame:
@@ -144,6 +155,28 @@ def gold_refresh(
     return refresh_gold(spark, current, versions, database, os.path.join(root, "tables"), as_of)
 
 
+def withdraw_redeliveries(
+    spark: SparkSession, tables: str, as_of: str = REPORT_AS_OF, database: str = "gold", work: str | None = None
+) -> DataFrame:
+    """Undo late deliveries of old runs that overwrote newer forecasts, in silver and gold.
+
+    Brings silver up to date with bronze, withdraws the redelivered files and
+    rebuilds the analytical tables. Returns each key whose current value came
+    from such a file, with the value it has now or the note that it is gone.
+    """
+    use_utc(spark)
+    source = table_path(tables, "bronze_rows")
+    root = _stream_dirs(spark, "repair", work)
+    silver_root = os.path.join(root, "silver")
+    update_silver_tables(spark, source, silver_root)
+    redelivered = files.redelivered_files(bronze(spark, tables)).select("source_file")
+    before = silver.read_current(spark, silver_root)
+    silver.withdraw_files(spark, silver_root, redelivered)
+    after, versions = (_zoned(read(spark, silver_root)) for read in (silver.read_current, silver.read_history))
+    refresh_gold(spark, after, versions, database, os.path.join(root, "gold"), as_of)
+    return history.replaced_keys(before.join(redelivered, "source_file", "left_semi"), after)
+
+
 FULL_UPDATE_AS_OF = "2026-02-20T00:00:00Z"
 
 
