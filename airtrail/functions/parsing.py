@@ -48,11 +48,14 @@ def iso_timestamp(c: Column | str) -> Column:
 def json_document(text: Column | str) -> Column:
     """The one JSON value that ``text`` holds, as a variant; NULL if it does not parse or more follows.
 
-    The parser stops after the first value, so the text is read as the only
-    element of an array, which anything behind the value would break.
+    The parser stops after the first value. So the text is read as an array's
+    first element, with a number behind it that only the text itself determines:
+    text that ends the array early, or adds elements, puts something else there.
     """
-    elements = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    return F.when(F.try_variant_get(elements, "$[1]", "variant").isNull(), F.try_variant_get(elements, "$[0]", "variant"))
+    text = _col(text)
+    after = F.xxhash64(text)
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), after.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(elements, "$[1]", "long") == after, F.try_variant_get(elements, "$[0]", "variant"))
 
 
 def trimmed(c: Column | str) -> Column:

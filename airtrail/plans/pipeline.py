@@ -177,6 +177,33 @@ def withdraw_redeliveries(
     return history.replaced_keys(before.join(redelivered, "source_file", "left_semi"), after)
 
 
+def catch_up_backlog(
+    spark: SparkSession, backlog: list[tuple[str, str]], work: str, as_of: str, database: str = "gold"
+) -> DataFrame:
+    """Ingest several waiting landing folders in turn, then refresh all tables; returns the latest values.
+
+    ``backlog`` names each folder and the ingest time of its rows. Bronze, silver
+    and gold lie under ``work``. Every folder's stream keeps its own record there of the
+    files it has read, so a job that was stopped goes on where it ended, and one
+    that had finished reads nothing again.
+    """
+    use_utc(spark)
+    bronze_path, silver_root = os.path.join(work, "bronze"), os.path.join(work, "silver")
+    for number, (landing_root, batch_ts) in enumerate(backlog):
+        ingest.incremental_ingest(
+            spark,
+            landing_root,
+            bronze_path,
+            os.path.join(work, "_ingest_checkpoints", str(number)),
+            os.path.join(work, "bronze_schema"),
+            batch_ts=as_timestamp_text(batch_ts),
+        )
+    update_silver_tables(spark, bronze_path, silver_root)
+    current, versions = (_zoned(read(spark, silver_root)) for read in (silver.read_current, silver.read_history))
+    refresh_gold(spark, current, versions, database, os.path.join(work, "gold"), as_of)
+    return spark.table(f"{database}.latest_with_trend")
+
+
 FULL_UPDATE_AS_OF = "2026-02-20T00:00:00Z"
 
 

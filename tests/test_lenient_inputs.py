@@ -45,7 +45,7 @@ def test_new_fields_wait_for_a_value_and_keep_their_names(spark):
 
 
 def test_usable_answers(spark):
-    bodies = {"[]": True, "null": True, '{"data":[]}': True, '\n{"data":null}': True, "{} trailing": False, "<html>": False, None: False}
+    bodies = {"[]": True, "null": True, '{"data":[]}': True, '\n{"data":null}': True, "{} trailing": False, "{}] junk": False, "{}, {}": False, "<html>": False, None: False}
     rows = [(str(i), 200, b) for i, b in enumerate(bodies)] + [("x", 500, "{}"), ("y", None, "{}")]
     table = spark.createDataFrame(rows, "request_id string, http_status int, body string")
     found = [r.usable for r in responses.parsed_responses(table).orderBy("request_id").collect()]
@@ -54,10 +54,49 @@ def test_usable_answers(spark):
 
 def test_a_failed_request_ends_the_run_and_positions_stay_null(spark):
     requests = spark.createDataFrame([("AQI", None, 5.0)], "variable string, latitude double, longitude double")
-    good = responses.fetch_payloads(requests, lambda v, a, b: (200, f"{v} {a} {b}"), tasks=1)
-    assert good.first().body == "AQI None 5.0"
+    good = responses.fetch_payloads(requests, lambda v, a, b: (200, f'"{v} {a} {b}"'), tasks=1)
+    assert good.first().body == '"AQI None 5.0"'
     with pytest.raises(Exception, match="answered 503"):
         responses.fetch_payloads(requests, lambda v, a, b: (503, None), tasks=1).collect()
+    with pytest.raises(Exception, match="answered 200: <html>"):
+        responses.fetch_payloads(requests, lambda v, a, b: (200, "<html>"), tasks=1).collect()
+
+
+def test_missing_positions_are_left_out_of_the_address(monkeypatch):
+    asked = []
+
+    def answer(request, timeout):
+        asked.append((request.full_url, request.get_header("User-agent")))
+        raise OSError
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    fetch = responses.http_fetch("https://example.org/forecast", "station watch")
+    assert fetch("AQI", None, 5.0) == fetch("AQI", None, None) == (None, None)
+    address = "https://example.org/forecast?"
+    assert asked == [(address + "lon=5.0&filter_vars=AQI", "station watch"), (address + "filter_vars=AQI", "station watch")]
+
+
+def test_replayed_runs_end_at_the_first_bad_answer(spark):
+    """Answers are made up: run b fails twice, c asks without a position."""
+    entry = '{"from": "x"}'
+    two, none = f'{{"data": {{"time": [{entry}, {entry}]}}}}', "{}"
+    rows = [(1, "a", 200, two), (2, "a", 200, none), (6, "b", 200, two), (3, "b", 200, two), (5, "b", 200, "{}] junk"), (7, "b", 503, two)]
+    rows = [(i, run, "S", "S", None, 1.5, 2.5, "AQI", status, body) for i, run, status, body in rows]
+    rows.append((8, "c", "S", "S", None, None, None, "AQI", 200, two))
+    table = spark.createDataFrame(
+        rows,
+        "request_id long, run_ts string, station_name string, station_eoi string, kommune string, latitude double, "
+        "longitude double, variable string, http_status int, body string",
+    )
+    found = sorted(tuple(r) for r in responses.replay_runs(table).collect())
+    assert [(r[0], r[5], r[6]) for r in found] == [(1, "ok", 2), (2, "ok", 0), (3, "ok", 0), (5, "failed", 0), (8, "ok", 2)]
+    assert found[0][1:5] == ("a", 1.5, 2.5, "AQI") and found[-1][2:4] == (None, None)
+
+
+@pytest.mark.parametrize("body, good", [('[{"eoi": "Q1"}]', True), ('[{"eoi": "Q1"}] trailing', False), ('[{"eoi": "Q1"}][1]', False)])
+def test_station_lists_are_whole_arrays(spark, body, good):
+    table = spark.createDataFrame([(1, "a", dt.datetime(2031, 1, 1), 200, body)], "fetch_id bigint, area string, fetched_at timestamp, http_status int, body string")
+    assert stations.station_rows(table).count() == good
 
 
 def test_station_heights_and_leading_newlines(spark):

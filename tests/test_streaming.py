@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from airtrail.operators import clean, history
+from airtrail.operators import clean, gold, history
 from airtrail.plans import pipeline, silver_gold
 from airtrail.sources import landing, responses
 from airtrail.sources.tables import publish_text_files, read_table
@@ -127,3 +127,42 @@ def test_landed_runs_read_back_as_published_rows(spark):
     files = [os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs if f.endswith(".jsonl")]
     runs = {r[0] for r in want.select("source_file").distinct().collect()}
     assert len(files) == len(runs)
+
+
+def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark):
+    """Long and empty lines and both line ends, in files of many blocks. The lines are made up for the test."""
+    root = tempfile.mkdtemp(prefix="blocks-")
+    land = os.path.join(root, "landing")
+    texts = {f"a/{n}.jsonl": [f'{{"variable": "{i}", "kommune": "{"x" * (i * 37 % 400)}"}}' if i % 7 else "" for i in range(n)] for n in (1, 90, 400)}
+    os.makedirs(os.path.join(land, "a"))
+    for name, lines in texts.items():
+        with open(os.path.join(land, name), "w", newline="") as out:
+            out.write(("\r\n" if "90" in name else "\n").join(lines))
+    settings = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "10"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        ingest.incremental_ingest(spark, land, *(os.path.join(root, name) for name in ("bronze", "cp", "schema")))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    got = sorted((r.source_file, r.line_no, r.variable) for r in ingest.read_bronze(spark, os.path.join(root, "bronze")).collect())
+    assert got == sorted((name, i + 1, str(i)) for name, lines in texts.items() for i in range(len(lines)) if i % 7)
+
+
+def test_a_backlog_is_caught_up_once(spark):
+    """Two folders into one bronze table; a second run reads nothing again."""
+    tables = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="backlog-")
+    names = sorted(r[0] for r in read_table(spark, tables, "landing_lines").select("source_file").distinct().collect())
+    folders = [os.path.join(work, "first"), os.path.join(work, "second")]
+    for folder, part in zip(folders, (names[:1], names[1:]), strict=True):
+        _landing_folder(spark, tables, folder, part)
+    times = ["2026-03-20T00:00:00Z", "2026-03-20T01:00:00Z"]
+    backlog = list(zip(folders, times, strict=True))
+    pipeline.catch_up_backlog(spark, backlog[:1], work, times[0], "backlog_test")
+    for _ in range(2):
+        got = pipeline.catch_up_backlog(spark, backlog, work, times[0], "backlog_test")
+        bronze = ingest.read_bronze(spark, os.path.join(work, "bronze"))
+        assert bronze.count() == landing.jsonl_scan(read_table(spark, tables, "landing_lines")).count()
+        _same(got, gold.latest_with_trend(gold.geo_hourly(history.current_from_bronze(bronze)), "2026-03-20 00:00:00"))
