@@ -35,21 +35,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return with_zoned_timestamps(spark.read.parquet(table_path(root, name)))
 
 
-def materialize_table(
-    df: DataFrame, name: str, path: str, comment: str, partition_by: list[str] | None = None
-) -> DataFrame:
-    """Replace the catalog table ``name`` (stored at ``path``) with ``df``.
-
-    The table carries ``comment`` as its one-line description. The old data is
-    removed before the new is written, so a failed write leaves no table.
-    Returns the stored rows.
+def materialize_table(df: DataFrame, name: str, path: str, comment: str) -> DataFrame:
+    """Replace the catalog table ``name`` with ``df``, stored in a new folder under ``path``.
+
+    The table points at its old rows until the new ones are written whole, so a
+    failed write leaves it readable, and who reads it meanwhile still finds its
+    files. Only where the columns change is the catalog's entry made anew. The
+    table carries ``comment`` as its one-line description. Returns the stored rows.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    spark.sql(f"COMMENT ON TABLE {name} IS '{comment.replace(chr(39), chr(39) * 2)}'")
+    location = os.path.join(path, uuid.uuid4().hex)
+    df.write.parquet(location)
+    columns = spark.read.parquet(location).schema
+    comment, place = (text.replace("\\", "\\\\").replace("'", "\\'") for text in (comment, location))
+    known = spark.catalog.tableExists(name)
+    if known and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is no table with a location of its own")
+    if known and spark.table(name).schema.simpleString() == columns.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # the files of such a table stay
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{place}'")
+    spark.sql(f"COMMENT ON TABLE {name} IS '{comment}'")
     return spark.table(name)
 
 

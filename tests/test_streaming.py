@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from airtrail.operators import clean, gold, history
 from airtrail.plans import pipeline, silver_gold
 from airtrail.sources import landing, responses
-from airtrail.sources.tables import publish_text_files, read_table
+from airtrail.sources.tables import materialize_table, publish_text_files, read_table
 from airtrail.streaming import ingest, silver
 from tests.frames import data_dir, rows, spark_rows
 
@@ -166,3 +167,17 @@ def test_a_backlog_is_caught_up_once(spark):
         bronze = ingest.read_bronze(spark, os.path.join(work, "bronze"))
         assert bronze.count() == landing.jsonl_scan(read_table(spark, tables, "landing_lines")).count()
         _same(got, gold.latest_with_trend(gold.geo_hourly(history.current_from_bronze(bronze)), "2026-03-20 00:00:00"))
+
+
+def test_a_failed_write_leaves_the_stored_table(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS stored_test")
+    path = tempfile.mkdtemp(prefix="stored-")
+    store = lambda df: materialize_table(df, "stored_test.t", path, "It's a \\ test.")
+    first = store(spark.range(3))
+    with pytest.raises(Exception, match="broken"):
+        store(spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id")))
+    assert spark.table("stored_test.t").count() == 3
+    store(spark.range(7))
+    assert (first.count(), spark.table("stored_test.t").count()) == (3, 7)
+    assert store(spark.range(2).select(F.lit("a").alias("name"))).columns == ["name"]
+    assert spark.catalog.getTable("stored_test.t").description == "It's a \\ test."
