@@ -12,13 +12,13 @@ equal passages must meet:
    least hash. Equal runs have equal anchors. Neighbouring runs with the same
    anchor form one window. Blocks exchange 4 bytes per window to learn which
    anchors other texts have too; windows without such an anchor are done.
-3. The other windows go to the task of their anchor. It orders the suffixes of
-   the distinct ones; suffixes that start with the same ``length`` bytes stand
-   together, and the smallest id among them is where that run occurs first.
+3. The other windows go to the task of their anchor, each block sending equal ones
+   once. Windows that share a run with a different one, as hashes of all their runs
+   tell, have their suffixes ordered; suffixes that start with the same ``length``
+   bytes stand together, and the smallest id among them is where that run occurs first.
 4. The runs with an earlier owner are joined and cut from each text.
 
-Copies of a window are reduced to one before they meet, so a passage in a third
-of all documents counts once. A null text counts as empty. Documents without an
+So a passage in a third of all documents counts once per block. A null text counts as empty. Documents without an
 id come after all others; documents with equal ids never remove from each other.
 """
 
@@ -32,6 +32,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,22 @@ LAST = (1 << 63) - 1  # stands for no id
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
+def _hashes(data: bytes, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on, up to the last that has so many."""
+    padded = data + bytes(16)
+    eight = np.empty(len(data) + 8, np.uint64)
+    for k in range(8):
+        found = np.frombuffer(padded, "<u8", (len(padded) - k) // 8, k)
+        eight[k::8] = found[: len(eight[k::8])]
+    n = len(data) - length + 1
+    mixed = np.zeros(n, np.uint64)
+    for i, at in enumerate([*range(0, length - 8, 8), length - 8]):
+        mixed += eight[at : at + n] * (_MIX[i % 3] + np.uint64(2 * i))
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= _MIX[3]
+    return mixed
+
+
 class Block:
     """The distinct texts of a block in a fixed order, and their windows."""
 
@@ -67,16 +84,8 @@ class Block:
         n = len(self.joined) - self.length + 1
         if n <= 0:
             return np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3))
-        padded = self.joined + bytes(32)
-        eight = np.empty(len(self.joined) + 16, np.uint64)
-        for k in range(8):
-            found = np.frombuffer(padded, "<u8", (len(padded) - k) // 8, k)
-            eight[k::8] = found[: len(eight[k::8])]
-        hashes = len(self.joined) - ANCHOR + 1
-        mixed = eight[:hashes] * _MIX[0] + eight[8 : 8 + hashes] * _MIX[1] + eight[16 : 16 + hashes] * _MIX[2]
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= _MIX[3]
-        least, width, wanted = mixed, 1, self.length - ANCHOR + 1
+        wanted = self.length - ANCHOR + 1
+        least, width = _hashes(self.joined, ANCHOR), 1
         while 2 * width <= wanted:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
@@ -133,21 +142,38 @@ def _shared(table: pa.Table) -> pa.Table:
     )
 
 
+_WINDOWS = "anchor long, window binary, doc long, block long, row long, from long, to long"
+_SPANS = "block long, row long, from long, to long"
+
+
 def _candidates(length: int):
-    """The windows of a block whose anchors other texts have too."""
+    """The windows of a block whose anchors other texts have too, as byte ranges of its texts.
+
+    A range that a smaller document of the block holds too is settled: it comes without its bytes.
+    """
 
     def run(texts: pa.Table, shared: pa.Table) -> pa.Table:
-        rows: dict[str, list] = {"anchor": [], "window": [], "doc": [], "block": [], "row": [], "at": []}
+        names = [part.split()[0] for part in _WINDOWS.split(", ")]
+        rows: dict[str, list] = {name: [] for name in names}
         if len(texts) and len(shared):
             block = Block(texts, length)
             (key, row, first, runs), _, place = block.anchors()
             parts = sorted(shared.to_pylist(), key=lambda r: r["part"])
             flags = np.concatenate([np.unpackbits(np.frombuffer(p["shared"], np.uint8), count=p["n"]) for p in parts])
             kept = np.flatnonzero(flags[place])
-            starts = block.ends - [len(t) for t in block.texts]
-            rows["anchor"] = key[kept].view(np.int64)
-            rows["window"] = [block.joined[a : a + n + length - 1] for a, n in zip(first[kept].tolist(), runs[kept].tolist(), strict=True)]
-            rows["doc"], rows["row"], rows["at"] = block.docs[row[kept]], row[kept], first[kept] - starts[row[kept]]
+            row, first, size = row[kept], first[kept], runs[kept] + length - 1
+            docs = block.docs[row]
+            windows = [block.joined[a : a + n] for a, n in zip(first.tolist(), size.tolist(), strict=True)]
+            least: dict[bytes, int] = {}
+            for window, doc in zip(windows, docs.tolist(), strict=True):
+                if doc < least.get(window, LAST + 1):
+                    least[window] = doc
+            settled = docs > np.fromiter(map(least.__getitem__, windows), np.int64, len(windows))
+            # Settled ranges only pass through; any task can take them.
+            rows["anchor"] = np.where(settled, first * 0x9E3779B1 + row, key[kept].view(np.int64))
+            rows["window"] = [None if done else window for done, window in zip(settled.tolist(), windows, strict=True)]
+            at = first - (block.ends - [len(t) for t in block.texts])[row]
+            rows["doc"], rows["row"], rows["from"], rows["to"] = docs, row, at, at + size
             rows["block"] = [texts.column("block")[0].as_py()] * len(kept)
         return pa.table({c: pa.array(v, pa.binary() if c == "window" else pa.int64()) for c, v in rows.items()})
 
@@ -201,34 +227,63 @@ def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _sharing(windows: pa.Array, length: int) -> np.ndarray:
+    """Whether a run of each window may occur once more among them. Equal runs are never missed."""
+    sizes = pc.binary_length(windows).to_numpy()
+    ends = sizes.cumsum()
+    window = np.repeat(np.arange(len(windows)), sizes)[: ends[-1] - length + 1]
+    starts = np.flatnonzero(np.arange(len(window)) + length <= ends[window])
+    _, place, n = np.unique(_hashes(b"".join(windows.to_pylist()), length)[starts], return_inverse=True, return_counts=True)
+    found = np.zeros(len(windows), bool)
+    found[window[starts[n[place] > 1]]] = True
+    return found
+
+
+def _earlier_ranges(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The ranges of texts that smaller documents hold too; ``rows`` are whole anchors, sorted by window and document."""
+    settled = pc.is_null(rows.column("window"))
+    spans = [rows.filter(settled).select(["block", "row", "from", "to"])]
+    rows = rows.filter(pc.invert(settled))
+    if rows.num_rows > 1:
+        anchor, doc, start = (rows.column(c).to_numpy() for c in ("anchor", "doc", "from"))
+        windows = rows.column("window")
+        new = np.ones(len(doc), bool)
+        new[1:] = (anchor[1:] != anchor[:-1]) | ~pc.equal(windows[1:], windows[:-1]).to_numpy(zero_copy_only=False)
+        owner = np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))
+        spans.append(rows.take(pa.array(np.flatnonzero(doc > doc[owner]))).select(["block", "row", "from", "to"]))
+        distinct = np.flatnonzero(new)
+        distinct = distinct[_sharing(windows.take(pa.array(distinct)), length)]
+        found: dict[int, list[tuple[int, int]]] = {}
+        for group in np.split(distinct, np.flatnonzero(np.diff(anchor[distinct])) + 1):
+            if len(group) > 1:
+                ranges = earlier_runs(windows.take(pa.array(group)).to_pylist(), doc[group].tolist(), length)
+                found |= {i: r for i, r in zip(group.tolist(), ranges, strict=True) if r}
+        at = np.flatnonzero(np.isin(owner, list(found)) & (doc == doc[owner]))
+        cut = [(i, start[i] + a, start[i] + b) for i in at.tolist() for a, b in found[int(owner[i])]]
+        if cut:
+            i, a, b = np.array(cut, np.int64).T
+            places = rows.select(["block", "row"]).take(pa.array(i))
+            spans.append(places.append_column("from", pa.array(a)).append_column("to", pa.array(b)))
+    return pa.concat_batches(spans)
+
+
 def _ordered(length: int):
-    """``earlier_runs`` for the windows of each anchor; rows come sorted by anchor."""
+    """``_earlier_ranges`` of each anchor; rows come sorted by anchor, window and document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, held = None, []
-
-        def settled() -> list[dict]:
-            found = earlier_runs([r["window"] for r in held], [r["first"] for r in held], length) if len(held) > 1 else [[]]
-            return [
-                {"id": r["id"], "first": r["first"], "earlier": [{"from": a, "to": b} for a, b in ranges]}
-                for r, ranges in zip(held, found, strict=True)
-                if ranges or r["n"] > 1
-            ]
-
-        kind = pa.schema(
-            [("id", pa.int64()), ("first", pa.int64()), ("earlier", pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))]
-        )
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                if row["anchor"] != anchor and held:
-                    out += settled()
-                    held = []
-                anchor = row["anchor"]
-                held.append(row)
-            yield pa.RecordBatch.from_pylist(out, kind)
+            if not batch.num_rows:
+                continue
+            anchors = batch.column("anchor").to_numpy()
+            if held and anchors[-1] == held[0].column("anchor")[-1].as_py():
+                held.append(batch)  # all of one anchor, which may go on
+                continue
+            whole = int(np.searchsorted(anchors, anchors[-1]))
+            yield _earlier_ranges(pa.concat_batches([*held, batch.slice(0, whole)]), length)
+            held = [batch.slice(whole)]
         if held:
-            yield pa.RecordBatch.from_pylist(settled(), kind)
+            yield _earlier_ranges(pa.concat_batches(held), length)
 
     return run
 
@@ -272,8 +327,8 @@ def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_pydict({"text": pa.array(least, pa.string()), "doc": pa.array(least.values(), pa.int64())})
 
 
-def _blocked(texts: DataFrame, n_blocks: int) -> DataFrame:
-    """The distinct texts, stored by block so that later steps read a block without moving texts again."""
+def _blocked(texts: DataFrame, n_blocks: int) -> str:
+    """The name of a table of the distinct texts by block, whose blocks later steps read without moving texts again."""
     spark = texts.sparkSession
     name = f"text_blocks_{uuid.uuid4().hex}"
     (
@@ -285,7 +340,7 @@ def _blocked(texts: DataFrame, n_blocks: int) -> DataFrame:
         .option("compression", "zstd")
         .saveAsTable(name)
     )
-    return spark.table(name)
+    return name
 
 
 def remove_repeats(
@@ -301,35 +356,22 @@ def remove_repeats(
     )
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, total / 13 / PART_WINDOWS))))
-    blocks = _blocked(texts, max(1, math.ceil(total / BLOCK_BYTES)))
+    spark = docs.sparkSession
+    name = _blocked(texts, max(1, math.ceil(total / BLOCK_BYTES)))
+    blocks = spark.table(name)
     shared = (
         blocks.groupBy("block")
         .applyInArrow(_sent_anchors(length, min(bits, 32)), "part long, block long, anchors binary")
         .groupBy("part")
         .applyInArrow(_shared, "block long, part long, n long, shared binary")
     )
-    candidates = stored(
+    spans = (
         blocks.groupBy("block")
         .cogroup(shared.groupBy("block"))
-        .applyInArrow(_candidates(length), "anchor long, window binary, doc long, block long, row long, at long"),
-        "windows",
-    )
-    # The id is worked out from the window where it is needed: hashes do not compress in files and shuffles.
-    id_of = F.xxhash64("window").alias("id")
-    settled = (
-        candidates.groupBy("anchor", "window")
-        .agg(F.min("doc").alias("first"), F.count("*").alias("n"))
+        .applyInArrow(_candidates(length), _WINDOWS)
         .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .select("anchor", "window", "first", "n", id_of)
-        .mapInArrow(_ordered(length), "id long, first long, earlier array<struct<from: long, to: long>>")
-    )
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to")))
-    spans = (
-        candidates.select(id_of, "doc", "block", "row", "at", F.octet_length("window").cast("long").alias("size"))
-        .join(settled, "id")
-        .select("block", "row", "at", F.explode(F.when(F.col("doc") > F.col("first"), whole).otherwise(F.col("earlier"))).alias("s"))
-        .select("block", "row", (F.col("at") + F.col("s.from")).alias("from"), (F.col("at") + F.col("s.to")).alias("to"))
+        .sortWithinPartitions("anchor", "window", "doc")
+        .mapInArrow(_ordered(length), _SPANS)
     )
     cut = (
         blocks.groupBy("block")
@@ -339,6 +381,8 @@ def remove_repeats(
             "digest string, first long, n_removed long, n_spans long, kept_sha256 string, kept binary",
         )
     )
+    cut = stored(cut, "cut_texts")
+    spark.sql(f"DROP TABLE {name}")
     rows = texts.select("doc", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest"))
     copy = (F.col("doc") > F.col("first")) & (F.col("n_bytes") >= length)
 
