@@ -4,8 +4,9 @@ Each stage takes the documents that the one before it kept. All but the last
 return the columns of ``documents``, whatever those are. ``run`` writes every
 stage's result under the shared work folder before the next one reads it.
 
-Documents without an id are told apart by their text. An empty table goes
-through all stages and gives no sequences.
+Documents are told apart by id and text: different texts with one id are all
+kept, and so are those without an id; repeated rows count once. Texts of any length are
+worked through whole. An empty table goes through all stages and gives no sequences.
 """
 
 from __future__ import annotations
@@ -40,10 +41,12 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    keyed = _keyed(docs)
+    keyed = docs.withColumn(_KEY, F.xxhash64("doc_id", "text"))
     groups = simhash.near_duplicates(keyed, queries.SHINGLE_WORDS, queries.FINGERPRINT_BITS, id_col=_KEY)
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(_KEY)).distinct()
-    return keyed.join(kept, _KEY, "left_semi").dropDuplicates([_KEY]).select(*docs.columns)
+    members = groups.select(F.col("doc_id").alias(_KEY), "component_id").distinct().join(keyed.select(_KEY, "doc_id"), _KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", _KEY))
+    kept = members.groupBy("component_id").agg(first.alias("kept")).select(f"kept.{_KEY}")
+    return keyed.join(kept, _KEY, "left_semi").dropDuplicates([_KEY, "doc_id"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,12 +54,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     digest = "_document_digest"
     keyed = _keyed(docs).withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
     found = suffix_dedup.remove_repeats(keyed, queries.REPEAT_BYTES, id_col=_KEY, only_cut=True)
-    # A cut can fall inside a character; what is left of it becomes the replacement character.
     left = found.filter("n_removed > 0").select(
         F.col("doc_id").alias(_KEY), F.col("digest").alias(digest), F.make_valid_utf8(F.col("kept").cast("string")).alias("_left")
     )
     joined = keyed.join(left.dropDuplicates([_KEY, digest]), [_KEY, digest], "left")
-    text = F.coalesce(F.col("_left"), F.col("text"))
+    # A cut can fall inside a character. What is left of one became a replacement character, and goes too.
+    broken = F.lit("\ufffd")
+    whole = F.when(F.contains("text", broken), F.col("_left")).otherwise(F.replace("_left", broken, F.lit("")))
+    text = F.coalesce(whole, F.col("text"))
     new = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {})
     return joined.select(*(new[c].alias(c) if c in new else F.col(c) for c in docs.columns))
 
