@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airtrail.session import new_work_dir
 from airtrail.functions import (
@@ -210,44 +211,41 @@ def series_delta(geo: DataFrame, as_of, epsilon: float = TREND_EPSILON) -> DataF
     "Previous" is the preceding row however old, so gaps do not reset it.
 
     A series can be very long (all stations without a code share one series
-    per variable), so it is not sorted in one task: rows are ordered within
-    day chunks of the series, and the first row of each chunk takes the last
-    value of the series' previous non-empty chunk from a small per-chunk
-    table. The result is the same as one window over the whole series.
+    per variable), so tasks do not follow series: all rows are put in order and
+    dealt out in ranges of equal size. Within a range, the row before is the
+    previous one if it is of the same series; the first row of a range looks at
+    the last row of the range before. The result is the same as one window over
+    each whole series.
     """
-    rows = up_to_cutoff(geo, as_of).select(*GEO_GRAIN, "value").withColumn("_day", F.to_date("hour_ts"))
-    # Both branches below read the rows; writing them once to the shared work
-    # folder computes the upstream tables once and cuts the lineage.
-    spark = rows.sparkSession
-    path = new_work_dir(spark, "series-rows")
-    rows.write.parquet(path)
-    rows = spark.read.parquet(path)
-    order = [F.col(c).asc_nulls_first() for c in SERIES_ORDER]
-    in_chunk = Window.partitionBy(*key_partition(SERIES_KEY + ["_day"])).orderBy(*order)
-    chunked = rows.select(
-        "*",
-        F.lag("value").over(in_chunk).alias("_prev_in_chunk"),
-        (F.row_number().over(in_chunk) == 1).alias("_first"),
-        F.lead("hour_ts").over(in_chunk).isNull().alias("_last"),
-    )
-    by_day = Window.partitionBy(*key_partition(SERIES_KEY)).orderBy("_day")
-    carried = chunked.filter("_last").select(
-        F.col("station_eoi").alias("_eoi"),
-        F.col("variable").alias("_var"),
-        F.col("_day").alias("_d"),
-        F.lag("value").over(by_day).alias("_prev_chunk_last"),
-    )
-    joined = chunked.join(
-        carried,
-        chunked["station_eoi"].eqNullSafe(carried["_eoi"])
-        & chunked["variable"].eqNullSafe(carried["_var"])
-        & (chunked["_day"] == carried["_d"]),
-    )
-    prev = F.when(F.col("_first"), F.col("_prev_chunk_last")).otherwise(F.col("_prev_in_chunk"))
-    out = _with_trend(joined.select(*GEO_GRAIN, "value", "_first", "_prev_in_chunk", "_prev_chunk_last"), prev, epsilon)
+    spark = geo.sparkSession
+    order = [F.col(c).asc_nulls_first() for c in SERIES_KEY + SERIES_ORDER]
+    # Written once before they are ranged, since Spark reads the rows twice to find the ranges; and once
+    # after, since other ranges could come out for the second reader.
+    rows = _written(up_to_cutoff(geo, as_of).select(*GEO_GRAIN, "value"), "series-rows")
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = _written(ranged.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}), "series-ranges")
+
+    row = F.struct(*SERIES_KEY, "value")
+    last = dict(ranged.groupBy("_range").agg(F.max_by(row, "_at")).collect())  # one row per task
+    before = list(zip(sorted(last)[1:], map(last.get, sorted(last)), strict=False))
+    carried = spark.createDataFrame(before, T.StructType([T.StructField("_range", T.IntegerType()), T.StructField("_carried", ranged.select(row).schema[0].dataType)]))
+    in_range = Window.partitionBy("_range").orderBy("_at")
+    placed = ranged.withColumn("_before", F.lag(row).over(in_range)).join(F.broadcast(carried), "_range", "left")
+    found = F.coalesce("_before", "_carried")
+    same = F.lit(True)
+    for c in SERIES_KEY:
+        same = same & found[c].eqNullSafe(F.col(c))
+    out = _with_trend(placed, F.when(found.isNotNull() & same, found["value"]), epsilon)
     return out.select(*GEO_GRAIN, "value", "prev_value", "delta", "abs_delta", "trend")
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored in the shared work folder and read back, which also cuts its lineage."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def latest_with_trend(geo: DataFrame, as_of, epsilon: float = TREND_EPSILON) -> DataFrame:
     """The last row of each station and variable series up to ``as_of``, with its trend.
 
