@@ -17,11 +17,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +57,39 @@ def _chunks(text: str) -> list[str]:
     return _SINGLE_SPACE.split(text) if odd else text.split(" ")
 
 
+@cache
+def _newer_letters() -> str:
+    """Letters and digits by the tables of ``regex`` that ``tiktoken``, whose tables are older, takes for neither.
+
+    Both are asked about each character that Python's own tables, the oldest, do
+    not know. The vocabulary for this joins an "a" or "1" with any first byte behind it, which
+    only happens within a piece.
+    """
+    tokens = [bytes([b]) for b in range(256)] + [first + bytes([b]) for first in (b"a", b"1") for b in range(0xC2, 0xF5)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    ask = tiktoken.Encoding("letters", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    unknown = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
+    kinds = (("a", r"\p{L}"), ("1", r"\p{N}"))
+    return "".join(c for first, kind in kinds for c in regex.findall(kind, unknown) if len(ask(first + c)) > len(c.encode()))
+
+
+@cache
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Splits texts by ``pattern`` as ``tiktoken`` does."""
+    plain = regex.compile(pattern).findall
+    newer = frozenset(_newer_letters())
+    # For the split, a newer letter is the same as a private character: neither letter, digit nor space.
+    private = dict.fromkeys(map(ord, newer), "\ue000")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or newer.isdisjoint(text):
+            return plain(text)
+        ends = accumulate(map(len, plain(text.translate(private))))
+        return [text[a:b] for a, b in pairwise([0, *ends])]
+
+    return split
+
+
 def read_ranks(lines: bytes) -> dict[bytes, int]:
     """The rank of each token, from lines of a base64 token and its rank."""
     pairs = (line.split() for line in lines.splitlines() if line)
@@ -64,7 +101,7 @@ class BytePairCodec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
-        self.split = regex.compile(pattern).findall
+        self.split = splitter(pattern)
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = sorted(

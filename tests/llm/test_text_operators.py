@@ -218,6 +218,16 @@ def test_token_ledger(spark, tmp_path):
     same(sums.select("source", "docs", "tokens").collect(), [("a", 2, 3), (None, 1, 0), ("a", -2, -3), ("b", 1, 1)])
 
 
+def test_ids_of_every_character():
+    """Letters and digits next to each character show which kind it is taken for."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as lines:
+        codec = BytePairCodec.from_lines(lines.read())
+    other = tiktoken.Encoding("every", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    texts = [f"a{c}a!{c}!1{c}1" for c in map(chr, range(0x110000)) if not "\ud800" <= c <= "\udfff"]
+    for text, ids in zip(texts, codec.encode_all(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == other.encode_ordinary(text)
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [[float(x) for x in v] for v in rng.normal(0, 0.2, (300, 6)).round(1)]
