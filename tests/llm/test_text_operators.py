@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -364,6 +365,58 @@ def test_versions_of_one_post_are_no_template(spark):
     assert page_texts(spark, pages) == [f"Story number {i // 10} Seen {i} times" for i in range(40)]
 
 
+@pytest.mark.parametrize("n", [2, 3, 8, 9, 30])
+def test_template_does_not_depend_on_the_number_of_pages(spark, n):
+    pages = [f"<div><b>Join our club</b></div><div><p>Story {i}</p><p>End {i}</p></div><div>Write to us</div>" for i in range(n)]
+    assert page_texts(spark, pages) == [f"Story {i} End {i}" for i in range(n)]
+
+
+def test_versions_of_a_page_stay_whole(spark):
+    story = "<p>A long story about a river.</p><p>It flows from the hills to the sea, past towns and mills.</p>"
+    pages = [f"{story}<i>{i}</i>" for i in range(4)]
+    assert page_texts(spark, pages) == [html_text.read_page(page) for page in pages]
+
+
+def test_template_is_cut_where_brute_force_finds_it(spark):
+    rng = random.Random(5)
+    blocks = [[rng.choice(["Menu", "Home", f"Text {i}"]) if k % 2 else f"Line {i * (k > 1)}" for k in range(6)] for i in range(30)]
+    importance = []
+    for shown in map(Counter, zip(*blocks, strict=True)):
+        importance.append(-sum(n / 30 * math.log(n / 30, 30) for n in shown.values()))
+    assert min(importance) < html_text.MIN_IMPORTANCE < max(importance)
+    expected = [" ".join(text for text, value in zip(page, importance, strict=True) if value >= html_text.MIN_IMPORTANCE) for page in blocks]
+    assert page_texts(spark, ["".join(f"<p>{text}</p>" for text in page) for page in blocks]) == expected
+
+
+def test_broken_markup():
+    read = html_text.read_page
+    assert read("<p title=\"a>b\">one <p title='it>two</p> <b>three</b> 4 < 5 <i six") == "one two three 4 < 5 <i six"
+    assert read("one<!-- two > three") == read("one<script>two > three") == "one"
+    assert read("<!-->one</b></i><li><b>two<li>three") == "one two three"
+
+
+@pytest.mark.parametrize(
+    "piece", ["<div ", "<a href='", "<a \">\" ", "<!x", "<div></b>", "<b><p></p>", "<!--", "<script", "<a href=\"x>y</a>", "<p class='"]
+)
+def test_time_grows_with_the_length_of_broken_pages(piece):
+    # Quadratic time would take minutes for a page of this length.
+    for end in ("", ">", "'>"):
+        start = time.process_time()
+        html_text.read_page(piece * 100_000 + end)
+        assert time.process_time() - start < 10
+
+
+def test_pages_that_are_empty_or_very_long(spark):
+    schema = "page_id long, url string, html string, text string, host string, row int, nodes int"
+    assert html_text.main_text(spark.createDataFrame([], schema)).collect() == []
+    words = "river stone " * 200_000
+    rows = [(1, None, f"<p>{words}</p>", "x", "y", 1, 1), (1, "no url", "", "x", "y", 1, 1), (None, None, None, None, None, None, None)]
+    found = html_text.main_text(spark.createDataFrame(rows, schema)).collect()
+    assert Counter((r.page_id, r.url, r.text, r.n_chars) for r in found) == Counter(
+        [(1, None, words.strip(), len(words) - 1), (1, "no url", "", 0), (None, None, "", 0)]
+    )
+
+
 def test_site_template_is_cut(spark):
     rows = [(i, f"https://a.example/{i}", f"<div class=x1>Join our club</div><div class=x2>Story number {i}</div>", 1) for i in range(20)]
     rows += [(50, "https://b.example/", "<div class=x1>Join our club</div>", 1), (51, None, None, 1)]
