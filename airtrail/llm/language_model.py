@@ -3,16 +3,18 @@
 The model predicts each token from the tokens before it: the last one, the last
 two, and the one before the last alone (a skip). The softmax is factored: first
 the token's class, then the token within its class. Every pair of a context
-feature and a softmax node hashes to one row of weights, so the model has a
-fixed size whatever the corpus.
+feature and a softmax node hashes to one row of weights. The number of rows and of
+outcomes follows from the number of training tokens, so a larger corpus teaches the
+model more contexts and more words. Both grow with its fourth root, so that tasks can hold
+the weights: 30 MB for a hundred million tokens, 2 GB for twenty trillion.
 
 Learning is distributed. Every executor counts tokens, then sums the gradient of
-the weights over its texts; the sums meet in one fixed-size table and give one
+the weights over its texts; the sums meet in one table and give one
 step per weight, scaled by its curvature. A few more gradient rounds set how much
 each kind of feature counts. They cover all training texts: what the model expects
 depends on the context alone, so equal contexts are counted first and taken once.
 
-The ``CLASSES * CLASS_SIZE`` most common tokens have outcomes of their own. All
+The most common tokens have outcomes of their own. All
 others share one outcome and are told apart by their counts, with one further
 count kept for tokens never seen. So the probabilities of all tokens sum to one.
 
@@ -32,9 +34,12 @@ from pyspark.sql import functions as F
 
 from airtrail.llm.tables import stored
 
+#: Size of the smallest model: classes, outcomes in each, and the logarithm of the rows of weights.
 CLASSES = 32
 CLASS_SIZE = 64
 ROW_BITS = 14
+#: Training tokens from which models grow: rows and outcomes with the fourth root of the tokens.
+SMALLEST_CORPUS = 1_000_000
 #: Common tokens whose counts every task holds; the counts of others are joined.
 HELD_COUNTS = 200_000
 TUNING_ROUNDS = 5
@@ -43,10 +48,7 @@ PRIOR = 30.0
 #: Bytes of text handled at a time; a longer text is taken alone.
 BATCH_BYTES = 2_000_000
 
-_WIDTH = max(CLASSES + 1, CLASS_SIZE)
-_WORDS = CLASSES * CLASS_SIZE
 _TEMPLATES = 3
-_PART = 256  # rows of weights summed together
 _TO_SPACE = bytes(32 if b in b" \t\n\x0b\f\r" else b for b in range(256))
 _END = 1  # hash of the end token
 
@@ -104,47 +106,54 @@ def token_counts(texts: DataFrame) -> DataFrame:
 class MaxEntModel:
     """Weights by row and outcome, the outcomes' own biases, and how much each kind of feature counts."""
 
-    def __init__(self, words: np.ndarray):
-        by_hash = np.argsort(words)
-        self.sorted, self.numbers = words[by_hash], by_hash
-        self.class_bias = np.zeros(CLASSES + 1, np.float32)
-        self.word_bias = np.zeros((CLASSES, CLASS_SIZE), np.float32)
-        self.rows = np.zeros((1 << ROW_BITS, _WIDTH), np.float32)
+    def __init__(self, n_tokens: int = 0):
+        growth = max(n_tokens / SMALLEST_CORPUS, 1.0)
+        self.classes = round(CLASSES * growth**0.125)
+        self.class_size = round(CLASS_SIZE * growth**0.125)
+        self.row_bits = ROW_BITS + round(np.log2(growth) / 4)
+        self.words = self.classes * self.class_size  # also stands for all tokens without an outcome of their own
+        self.class_bias = np.zeros(self.classes + 1, np.float32)
+        self.word_bias = np.zeros((self.classes, self.class_size), np.float32)
+        self.rows = np.zeros((1 << self.row_bits, max(self.classes + 1, self.class_size)), np.float32)
+        self.name(np.empty(0, np.int64))
         self.shares = np.full((2, _TEMPLATES), 0.4, np.float32)
 
+    def name(self, words: np.ndarray) -> None:
+        """Set the tokens with outcomes of their own, by falling count."""
+        self.numbers = np.argsort(words)
+        self.sorted = words[self.numbers]
+
     def number(self, hashes: np.ndarray) -> np.ndarray:
-        """The outcome of each token; ``_WORDS`` for all without one of their own."""
+        """The outcome of each token; ``words`` for all without one of their own."""
         if not len(self.sorted):
-            return np.full(len(hashes), _WORDS)
+            return np.full(len(hashes), self.words)
         at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
-        return np.where(self.sorted[at] == hashes, self.numbers[at], _WORDS)
+        return np.where(self.sorted[at] == hashes, self.numbers[at], self.words)
 
-    @staticmethod
-    def before(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def before(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The last two tokens before each token, as one number."""
-        before = np.full((2, len(numbers)), _WORDS + 1)
+        none = self.words + 1
+        before = np.full((2, len(numbers)), none)
         starts = np.append(0, ends[:-1])
         before[0, 1:], before[1, 2:] = numbers[:-1], numbers[:-2]
-        before[0, starts] = before[1, starts] = _WORDS + 1
+        before[0, starts] = before[1, starts] = none
         second = starts + 1
-        before[1, second[second < ends]] = _WORDS + 1
-        return before[0] * 4099 + before[1]
+        before[1, second[second < ends]] = none
+        return before[0] * (none + 1) + before[1]
 
-    @staticmethod
-    def features(before: np.ndarray) -> np.ndarray:
+    def features(self, before: np.ndarray) -> np.ndarray:
         """Hashes of the context features, one row per template."""
-        last, skipped = np.stack(np.divmod(before, 4099)).astype(np.uint64)
-        return np.stack((last * np.uint64(3), (last * np.uint64(4099) + skipped) * np.uint64(3) + np.uint64(1), skipped * np.uint64(3) + np.uint64(2)))
+        last, skipped = np.stack(np.divmod(before, self.words + 2)).astype(np.uint64)
+        return np.stack((last * np.uint64(3), before.astype(np.uint64) * np.uint64(3) + np.uint64(1), skipped * np.uint64(3) + np.uint64(2)))
 
-    @staticmethod
-    def row(contexts: np.ndarray, node: np.ndarray | int) -> np.ndarray:
-        """The row of weights of each feature at a node: a class, or ``CLASSES`` for the choice of class.
+    def row(self, contexts: np.ndarray, node: np.ndarray | int) -> np.ndarray:
+        """The row of weights of each feature at a node: a class, or ``classes`` for the choice of class.
 
         The first half of the rows is for the choice of class.
         """
-        mixed = (contexts * np.uint64(64) + np.asarray(node, np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        half = np.where(np.asarray(node) < CLASSES, 1 << (ROW_BITS - 1), 0)
-        return (mixed >> np.uint64(65 - ROW_BITS)).astype(np.int64) + half
+        mixed = (contexts * np.uint64(self.classes + 1) + np.asarray(node, np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        half = np.where(np.asarray(node) < self.classes, 1 << (self.row_bits - 1), 0)
+        return (mixed >> np.uint64(65 - self.row_bits)).astype(np.int64) + half
 
     def outcomes(self, numbers: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows per template and outcome of each choice of class, and of each choice within a class."""
@@ -152,14 +161,13 @@ class MaxEntModel:
         group = self.group(numbers)
         for i in range(0, len(numbers), 1 << 15):
             own = slice(i, i + (1 << 15))
-            yield self.row(contexts[:, own], CLASSES), group[own]
-            known = np.flatnonzero(group[own] < CLASSES) + i
-            yield self.row(contexts[:, known], group[known]), numbers[known] // CLASSES
+            yield self.row(contexts[:, own], self.classes), group[own]
+            known = np.flatnonzero(group[own] < self.classes) + i
+            yield self.row(contexts[:, known], group[known]), numbers[known] // self.classes
 
-    @staticmethod
-    def group(numbers: np.ndarray) -> np.ndarray:
+    def group(self, numbers: np.ndarray) -> np.ndarray:
         """The class of each outcome. They are dealt by count in turn, so each class has common and rarer ones."""
-        return np.where(numbers < _WORDS, numbers % CLASSES, CLASSES)
+        return np.where(numbers < self.words, numbers % self.classes, self.classes)
 
     def logs(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Natural log probability of each text's outcomes."""
@@ -168,10 +176,10 @@ class MaxEntModel:
         out = np.zeros(len(numbers))
         for i in range(0, len(numbers), 1 << 13):
             own = np.arange(i, min(i + (1 << 13), len(numbers)))
-            out[own] += self._step(0, self.row(contexts[:, own], CLASSES), group[own], self.class_bias)
-            known = own[group[own] < CLASSES]
+            out[own] += self._step(0, self.row(contexts[:, own], self.classes), group[own], self.class_bias)
+            known = own[group[own] < self.classes]
             rows = self.row(contexts[:, known], group[known])
-            out[known] += self._step(1, rows, numbers[known] // CLASSES, self.word_bias[group[known]])
+            out[known] += self._step(1, rows, numbers[known] // self.classes, self.word_bias[group[known]])
         return np.add.reduceat(out, np.append(0, ends[:-1]))
 
     def _logits(self, level: int, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -197,8 +205,8 @@ class MaxEntModel:
     def expected(self, choices: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Sum of the weights that the model expects where each of the ``choices`` is made ``n`` times."""
         total = np.zeros((2, _TEMPLATES))
-        before, node = np.divmod(choices, CLASSES + 1)
-        for level, own in enumerate((np.flatnonzero(node == CLASSES), np.flatnonzero(node < CLASSES))):
+        before, node = np.divmod(choices, self.classes + 1)
+        for level, own in enumerate((np.flatnonzero(node == self.classes), np.flatnonzero(node < self.classes))):
             for i in range(0, len(own), 1 << 13):
                 at = own[i : i + (1 << 13)]
                 rows = self.row(self.features(before[at]), node[at])
@@ -211,52 +219,46 @@ class MaxEntModel:
 
     def choices(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Each token's choice of class and, for those with outcomes of their own, the choice within it."""
-        before, group = self.before(numbers, ends) * (CLASSES + 1), self.group(numbers)
-        return np.concatenate((before + CLASSES, (before + group)[group < CLASSES]))
-
-
-def _summed(parts: DataFrame) -> np.ndarray:
-    """Sum of the outcome counts of all tasks, as one table of rows."""
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), "<i4").astype(np.int64) for x in table.column("counts"))
-        return pa.table({"part": table.column("part").slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
-
-    out = np.zeros(((1 << ROW_BITS) // _PART, _PART * _WIDTH), np.int64)
-    for row in parts.groupBy("part").applyInArrow(add, "part int, counts binary").collect():
-        out[row.part] = np.frombuffer(row.counts, np.int64)
-    return out.reshape(-1, _WIDTH)
+        before, group = self.before(numbers, ends) * (self.classes + 1), self.group(numbers)
+        return np.concatenate((before + self.classes, (before + group)[group < self.classes]))
 
 
 def train(texts: DataFrame, counts: DataFrame, n_tokens: int) -> MaxEntModel:
     """Fit a model on all ``texts``; ``counts`` are their token counts."""
-    common = counts.orderBy(F.desc("n"), "token").limit(_WORDS).collect()
-    model = MaxEntModel(np.array([r.token for r in common], np.int64))
-    frequency = np.zeros(_WORDS)
-    frequency[: len(common)] = [r.n for r in common]
-    by_class = frequency.reshape(CLASS_SIZE, CLASSES).T + 1e-3
+    model = MaxEntModel(n_tokens)
+    common = counts.orderBy(F.desc("n"), "token").limit(model.words).toArrow()
+    model.name(common["token"].to_numpy())
+    frequency = np.zeros(model.words)
+    frequency[: len(common)] = common["n"].to_numpy()
+    by_class = frequency.reshape(model.class_size, model.classes).T + 1e-3
     model.word_bias = np.log(by_class / by_class.sum(1, keepdims=True)).astype(np.float32)
     classes = np.append(by_class.sum(1), max(n_tokens - frequency.sum(), 0) + 1)
     model.class_bias = np.log(classes / classes.sum()).astype(np.float32)
+    width = model.rows.shape[1]
 
     def observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((1 << ROW_BITS) * _WIDTH, np.int32)
+        seen = np.zeros(model.rows.size, np.int32)
         for _, part in _parts(batches):
             hashes, ends = tokens(part)
             for rows, outcome in model.outcomes(model.number(hashes), ends):
-                found, n = np.unique(rows * _WIDTH + outcome, return_counts=True)
+                found, n = np.unique(rows * width + outcome, return_counts=True)
                 seen[found] += n.astype(np.int32)
-        for i, part in enumerate(seen.reshape(-1, _PART * _WIDTH)):
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "counts": pa.array([part.tobytes()], pa.binary())})
-
-    seen = _summed(texts.select("text").mapInArrow(observed, "part int, counts binary"))
+        # Most weights were never asked for: only the others are sent.
+        found = np.flatnonzero(seen)
+        for i in range(0, len(found), 1 << 16):
+            own = found[i : i + (1 << 16)]
+            yield pa.RecordBatch.from_pydict({"weight": own, "n": seen[own].astype(np.int64)})
+
+    sums = texts.select("text").mapInArrow(observed, "weight long, n long").groupBy("weight").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(model.rows.size, np.float32)
+    seen[sums["weight"].to_numpy()] = sums["n"].to_numpy()
+    seen = seen.reshape(model.rows.shape)
     # At the biases, the gradient of a weight is what was seen less what was expected. A step in the
     # log of their ratio, held back by the prior, is the gradient over the curvature for small steps.
-    half = len(seen) // 2
-    shares = [part.sum(0) + 1e-3 for part in (seen[:half], seen[half:])]
-    expected = np.repeat([share / share.sum() for share in shares], half, axis=0)
-    model.rows = np.log((seen + PRIOR * expected) / ((seen.sum(1, keepdims=True) + PRIOR) * expected)).astype(np.float32)
+    for part, weights in zip(np.split(seen, 2), np.split(model.rows, 2), strict=True):
+        expected = part.sum(0, dtype=np.float64) + 1e-3
+        expected = (expected / expected.sum()).astype(np.float32)
+        weights[:] = np.log((part + PRIOR * expected) / ((part.sum(1, keepdims=True) + PRIOR) * expected))
     tune(model, texts, n_tokens)
     return model
 
@@ -324,7 +326,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     model = train(training, counts, n)
     held = np.array([(r.token, r.n) for r in counts.orderBy(F.desc("n"), "token").limit(HELD_COUNTS).toLocalIterator()], np.int64).reshape(-1, 2)
     held = held[np.argsort(held[:, 0])]
-    own = min(_WORDS, distinct)
+    own = min(model.words, distinct)
     common = int(held[np.isin(held[:, 0], model.sorted), 1].sum())
     base_total = np.log10(n + distinct + 1.0)
     rest_total = np.log10((n - common) + (distinct - own) + 1.0)
@@ -337,7 +339,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             at = np.minimum(np.searchsorted(held[:, 0], hashes), max(len(held) - 1, 0))
             found = held[at, 0] == hashes if len(held) else np.zeros(len(hashes), bool)
             logs = np.where(found, np.log10((held[at, 1] if len(held) else 0) + 1.0), 0.0)
-            rest = np.where(numbers == _WORDS, logs - rest_total, 0.0)
+            rest = np.where(numbers == model.words, logs - rest_total, 0.0)
             # Logs of the counts that are not held here are added after a join.
             missing = np.flatnonzero(~found)
             cuts = np.searchsorted(missing, np.append(0, ends))

@@ -268,11 +268,12 @@ def test_language_model_is_tuned_on_all_texts(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(2)
     hashes, ends = language_model.tokens(texts)
     words, n = np.unique(hashes, return_counts=True)
-    model = language_model.MaxEntModel(words[np.argsort(-n)])
+    model, plain = language_model.MaxEntModel(), language_model.MaxEntModel()
+    model.name(words[np.argsort(-n)])
+    plain.name(words[np.argsort(-n)])
     model.rows = np.random.default_rng(1).normal(size=model.rows.shape).astype(np.float32)
     numbers = model.number(hashes)
     # A plain climb on the likelihood of all texts, by differences.
-    plain = language_model.MaxEntModel(words[np.argsort(-n)])
     plain.rows = model.rows
     for _ in range(language_model.TUNING_ROUNDS):
         start, slopes = plain.shares.copy(), np.zeros_like(plain.shares)
@@ -288,16 +289,40 @@ def test_language_model_is_tuned_on_all_texts(spark):
     assert model.shares == pytest.approx(plain.shares, abs=0.01)
 
 
-def test_language_model_probabilities_sum_to_one():
-    model = language_model.MaxEntModel(np.arange(language_model._WORDS, dtype=np.int64))
+@pytest.mark.parametrize("n_tokens", [0, 50_000_000])
+def test_language_model_probabilities_sum_to_one(n_tokens):
+    model = language_model.MaxEntModel(n_tokens)
     model.rows = np.random.default_rng(1).normal(size=model.rows.shape).astype(np.float32)
-    numbers = np.arange(language_model._WORDS + 1)
+    numbers = np.arange(model.words + 1)
     # Every outcome after the same two tokens.
     texts = np.stack((np.full_like(numbers, 5), np.full_like(numbers, 9), numbers), 1).ravel()
     last_two = model.logs(texts, np.arange(3, len(texts) + 1, 3)) - model.logs(np.array([5, 9]), np.array([2]))
     assert np.exp(last_two).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_language_model_grows_with_the_corpus(spark, monkeypatch):
+    small, large = (language_model.MaxEntModel(n) for n in (10**8, 10**9))
+    assert large.words > small.words > language_model.MaxEntModel().words and len(large.rows) > len(small.rows)
+    # Each word is followed by one of two others: 3,000 words are more than the smallest model can tell apart.
+    rng = random.Random(3)
+    chain = {i: rng.sample(range(3000), 2) for i in range(3000)}
+
+    def text() -> str:
+        words = [rng.randrange(3000)]
+        while len(words) < 100:
+            words.append(rng.choice(chain[words[-1]]))
+        return " ".join(f"w{i}" for i in words)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(3000)], "doc_id long, text string").cache()
+
+    def held_out_score() -> float:
+        return language_model.score_texts(docs, F.col("doc_id") % 10 == 0).filter("held_out").agg(F.sum("score")).first()[0]
+
+    fixed = held_out_score()
+    monkeypatch.setattr(language_model, "SMALLEST_CORPUS", 3000)
+    assert held_out_score() > 0.9 * fixed  # log probabilities are negative
+
+
 def test_classifier_learns_and_scores_alike_in_any_batch(spark):
     rng = random.Random(8)
     good, bad = ["meadow", "walking", "letters", "under"], ["win$$$", "CLICK!!", "free***", "under"]
