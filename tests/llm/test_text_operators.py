@@ -301,7 +301,7 @@ def test_language_model_probabilities_sum_to_one(n_tokens):
 
 
 def test_language_model_grows_with_the_corpus(spark, monkeypatch):
-    small, large = (language_model.MaxEntModel(n) for n in (10**8, 10**9))
+    small, large = (language_model.MaxEntModel(n) for n in (10**8, 10**10))
     assert large.words > small.words > language_model.MaxEntModel().words and len(large.rows) > len(small.rows)
     # Each word is followed by one of two others: 3,000 words are more than the smallest model can tell apart.
     rng = random.Random(3)
