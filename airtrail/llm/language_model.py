@@ -49,6 +49,7 @@ PRIOR = 30.0
 BATCH_BYTES = 2_000_000
 
 _TEMPLATES = 3
+_PART = 1 << 16  # weights summed together
 _TO_SPACE = bytes(32 if b in b" \t\n\x0b\f\r" else b for b in range(256))
 _END = 1  # hash of the end token
 
@@ -241,18 +242,27 @@ def train(texts: DataFrame, counts: DataFrame, n_tokens: int) -> MaxEntModel:
         for _, part in _parts(batches):
             hashes, ends = tokens(part)
             for rows, outcome in model.outcomes(model.number(hashes), ends):
-                found, n = np.unique(rows * width + outcome, return_counts=True)
-                seen[found] += n.astype(np.int32)
-        # Most weights were never asked for: only the others are sent.
-        found = np.flatnonzero(seen)
-        for i in range(0, len(found), 1 << 16):
-            own = found[i : i + (1 << 16)]
-            yield pa.RecordBatch.from_pydict({"weight": own, "n": seen[own].astype(np.int64)})
-
-    sums = texts.select("text").mapInArrow(observed, "weight long, n long").groupBy("weight").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros(model.rows.size, np.float32)
-    seen[sums["weight"].to_numpy()] = sums["n"].to_numpy()
-    seen = seen.reshape(model.rows.shape)
+                np.add.at(seen, rows * width + outcome, np.int32(1))
+        # Most weights were never asked for: only the others are sent, in parts.
+        for i in range(0, len(seen), _PART):
+            found = np.flatnonzero(seen[i : i + _PART])
+            if len(found):
+                cells, n = found.astype(np.uint16).tobytes(), seen[i + found].tobytes()
+                yield pa.RecordBatch.from_pydict({"part": pa.array([i // _PART], pa.int32()), "cells": [cells], "n": [n]})
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, cells, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                sums.setdefault(part, np.zeros(_PART))[np.frombuffer(cells, np.uint16)] += np.frombuffer(n, np.int32)
+        for part, total in sums.items():
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n": [total.astype(np.float32).tobytes()]})
+
+    parts = texts.select("text").mapInArrow(observed, "part int, cells binary, n binary").repartition("part")
+    seen = np.zeros(-(-model.rows.size // _PART) * _PART, np.float32)
+    for row in parts.mapInArrow(added, "part int, n binary").collect():
+        seen[row.part * _PART : (row.part + 1) * _PART] = np.frombuffer(row.n, np.float32)
+    seen = seen[: model.rows.size].reshape(model.rows.shape)
     # At the biases, the gradient of a weight is what was seen less what was expected. A step in the
     # log of their ratio, held back by the prior, is the gradient over the curvature for small steps.
     for part, weights in zip(np.split(seen, 2), np.split(model.rows, 2), strict=True):
