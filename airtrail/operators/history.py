@@ -67,6 +67,22 @@ def scd2_history(cleaned_rows: DataFrame, sequence: str = "_ingest_ts") -> DataF
     )
 
 
+def newest_run_current(cleaned_rows: DataFrame) -> DataFrame:
+    """One row per station, interval and variable: the one from the newest forecast run.
+
+    Unlike ``scd1_current`` it goes by the run stamp before the ingest time, so
+    late files of old runs change nothing, and by the moments that the times
+    denote, so it does not matter whether they are written with ``Z`` or an
+    offset. Rows without both times denote no interval and take no part.
+    """
+    usable = cleaned_rows.filter(F.col("time_from_ts").isNotNull() & F.col("time_to_ts").isNotNull())
+    return _latest_by(
+        usable,
+        ["station_eoi", "time_from_ts", "time_to_ts", "variable"],
+        ["ingested_at_utc", "_ingest_ts", "source_file", "line_no"],
+    )
+
+
 def current_from_bronze(bronze: DataFrame) -> DataFrame:
     """The current-state table straight from bronze rows.
 

@@ -13,12 +13,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.operators import alerts, files, gold, history
+from airtrail.operators import alerts, clean, files, gold, history
 from airtrail.plans.silver_gold import REPORT_AS_OF, as_timestamp_text, bronze
 from airtrail.session import new_work_dir, use_utc
 from airtrail.sources.tables import materialize_table, table_path, with_zoned_timestamps
 from airtrail.streaming import ingest, silver
 
+REPAIRED_COLUMNS = [
+    "station_eoi",
+    "time_from_ts",
+    "time_to_ts",
+    "variable",
+    "value_double",
+    "station_name",
+    "latitude",
+    "longitude",
+    "kommune",
+    "ingested_at_utc",
+    "_ingest_ts",
+    "source_file",
+    "line_no",
+]
+
 # One-line descriptions stored with the analytical tables.
 GOLD_COMMENTS = {
     "hourly_wide": "Per forecast hour, the highest value of each variable over all stations.",
@@ -103,10 +119,12 @@ def forecast_alert_feed(
 
 
 def refresh_gold(
-    spark: SparkSession, current: DataFrame, history: DataFrame, database: str, location: str, as_of: str
+    spark: SparkSession, current: DataFrame, history: DataFrame | None, database: str, location: str, as_of: str
 ) -> DataFrame:
     """Rebuild the six analytical tables from silver, each replaced whole.
 
+    Without a history, the table of forecast changes, which alone reads it, stays as it is.
+
     Completeness is built from the stored hourly table and the latest values
     from the stored geo table. Returns one row per table with its row count.
     """
@@ -118,10 +136,12 @@ def refresh_gold(
     hourly = store("hourly_wide", gold.hourly_wide(current))
     store("daily_average", gold.daily_average(current))
     store("completeness_kpis", gold.completeness_kpis(hourly))
-    store("forecast_changes", gold.forecast_changes(gold.run_hour_max(history)))
+    if history is not None:
+        store("forecast_changes", gold.forecast_changes(gold.run_hour_max(history)))
     geo = store("geo_hourly", gold.geo_hourly(current))
     store("latest_with_trend", gold.latest_with_trend(geo, as_timestamp_text(as_of)))
-    return _row_counts({name: spark.table(f"{database}.{name}") for name in GOLD_COMMENTS})
+    built = [name for name in GOLD_COMMENTS if history is not None or name != "forecast_changes"]
+    return _row_counts({name: spark.table(f"{database}.{name}") for name in built})
 
 
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -177,6 +197,29 @@ def withdraw_redeliveries(
     return history.replaced_keys(before.join(redelivered, "source_file", "left_semi"), after)
 
 
+def repair_current_state(
+    spark: SparkSession, tables: str, as_of: str = REPORT_AS_OF, database: str = "repaired", work: str | None = None
+) -> DataFrame:
+    """Repair the current state where late old files or differently written times spoiled it.
+
+    Stores the repaired state as ``current_state`` and the rows whose times are
+    unusable as ``unusable_times``, then rebuilds the analytical tables that read
+    the current state. Returns the repaired state.
+    """
+    root = _stream_dirs(spark, "repaired", work)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+    rows = clean.cleaned(bronze(spark, tables))
+
+    def store(name: str, df: DataFrame, comment: str) -> DataFrame:
+        return materialize_table(df, f"{database}.{name}", os.path.join(root, name), comment)
+
+    unusable = rows.filter(F.col("time_from_ts").isNull() | F.col("time_to_ts").isNull())
+    store("unusable_times", unusable, "Cleaned rows without a readable start or end.")
+    current = store("current_state", history.newest_run_current(rows), "Newest run's row per station, interval and variable.")
+    refresh_gold(spark, current, None, database, root, as_of)
+    return current.select(*REPAIRED_COLUMNS)
+
+
 def catch_up_backlog(
     spark: SparkSession, backlog: list[tuple[str, str]], work: str, as_of: str, database: str = "gold"
 ) -> DataFrame:

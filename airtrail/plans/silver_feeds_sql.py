@@ -1,6 +1,6 @@
 """DuckDB statements stating what the jobs on top of the silver stream return, over views named after the stored tables."""
 
-from airtrail.plans.silver_gold_sql import CURRENT_CTE, HISTORY_CTE
+from airtrail.plans.silver_gold_sql import CLEANED_CTE, CURRENT_CTE, HISTORY_CTE
 
 FORECAST_ALERT_FEED_SQL = (
     HISTORY_CTE
@@ -39,3 +39,15 @@ FROM current c LEFT JOIN repaired r
 WHERE c.source_file IN (FROM redelivered)
 """
 )
+
+REPAIR_CURRENT_STATE_SQL = (
+    CLEANED_CTE
+    + """
+SELECT station_eoi, time_from_ts, time_to_ts, variable, value_double, station_name, latitude, longitude, kommune,
+       ingested_at_utc, _ingest_ts, source_file, line_no
+FROM cleaned WHERE time_from_ts IS NOT NULL AND time_to_ts IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY station_eoi, time_from_ts, time_to_ts, variable
+  ORDER BY ingested_at_utc DESC NULLS LAST, _ingest_ts DESC, source_file DESC, line_no DESC) = 1
+"""
+)

@@ -33,6 +33,35 @@ def test_withdrawal_matches_duckdb(spark, scale):
     assert_same(got, data_dir(scale), sql.WITHDRAW_REDELIVERIES_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_repaired_state_matches_duckdb(spark, scale):
+    database = f"newest_run_{scale.replace('.', '_')}"
+    got = pipeline.repair_current_state(spark, data_dir(scale), database=database)
+    assert_same(got, data_dir(scale), sql.REPAIR_CURRENT_STATE_SQL)
+    # No row is lost, and the analytical tables show the repaired state.
+    stored = spark.table(f"{database}.current_state")
+    _same(spark.table(f"{database}.geo_hourly"), gold.geo_hourly(stored))
+    cleaned = silver_gold.cleaned_rows(spark, data_dir(scale))
+    usable = cleaned.filter("time_from_ts IS NOT NULL AND time_to_ts IS NOT NULL").count()
+    assert spark.table(f"{database}.unusable_times").count() == cleaned.count() - usable
+
+
+def test_newest_run_wins_in_any_order_of_ingest(spark):
+    """Rows are made up for the test: one hour written in two ways, delivered by three runs."""
+    columns = "ingested_at_utc string, _ingest_ts string, time_from string, time_to string, value string"
+    given = [
+        ("2026-02-02T00:00:00Z", "2026-02-02 01:00:00", "2026-02-03T05:00:00Z", "2026-02-03T06:00:00Z", None),
+        ("2026-02-01T00:00:00Z", "2026-02-02 09:00:00", "2026-02-03T06:00:00+01:00", "2026-02-03T07:00:00+01:00", "2"),
+        (None, "2026-02-02 10:00:00", "2026-02-03T05:00:00Z", "2026-02-03T06:00:00Z", "3"),
+        ("2026-02-04T00:00:00Z", "2026-02-04 10:00:00", "2026-02-03T05:00:00Z", "soon", "4"),
+    ]
+    rows = spark.createDataFrame(given, columns).selectExpr(
+        "*", "'AQI' AS variable", "CAST(NULL AS string) AS station_eoi", "'f' AS source_file", "1L AS line_no"
+    )
+    found = history.newest_run_current(clean.cleaned(rows.withColumn("_ingest_ts", F.col("_ingest_ts").cast("timestamp")))).collect()
+    assert [(r.ingested_at_utc, r.value_double) for r in found] == [("2026-02-02T00:00:00Z", None)]
+
+
 def test_repaired_tables_equal_those_without_the_files(spark):
     tables, work = data_dir("sf0.001"), _folder("repair")
     bronze = silver_gold.bronze(spark, tables)
