@@ -161,11 +161,12 @@ def forecast_changes(run_max: DataFrame) -> DataFrame:
     )
 
 
-def geo_hourly(current: DataFrame) -> DataFrame:
+def geo_hourly(current: DataFrame, *by: str) -> DataFrame:
     """Hourly highest value per station, name, position, variable and municipality.
 
     Intervals of at most one hour pass (inclusive check), and both coordinates
     must be present. A renamed or moved station can give two rows in one hour.
+    Columns named in ``by`` tell rows apart as well.
     """
     return (
         current.filter(interval_valid(inclusive=True) & coordinates_valid())
@@ -177,6 +178,7 @@ def geo_hourly(current: DataFrame) -> DataFrame:
             "longitude",
             "variable",
             "kommune",
+            *by,
         )
         .agg(F.max("value_double").alias("value"))
     )

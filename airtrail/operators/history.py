@@ -22,6 +22,8 @@ from airtrail.operators import clean
 
 # Version order of the current-state table: greatest wins.
 VERSION_ORDER = ["_ingest_ts", "ingested_at_utc", "source_file", "line_no"]
+# What a version shows of its forecast and station.
+SHOWN = ["value_double", "station_name", "latitude", "longitude", "kommune"]
 
 
 def _latest_by(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
@@ -112,6 +114,47 @@ def add_versions(history: DataFrame, new: DataFrame) -> DataFrame:
     return merged.select(*(c for c in merged.columns if c not in ("valid_from", "valid_to")), "valid_from", "valid_to")
 
 
+def merged_stretches(versions: DataFrame) -> DataFrame:
+    """Successive versions of a key that show the same as one row, as many as possible.
+
+    Takes rows with their interval and the number of ``versions`` they stand for, so
+    stretches that were merged before can be merged with what follows them.
+    """
+    by_key = Window.partitionBy(*key_partition(BUSINESS_KEY)).orderBy("valid_from")
+    goes_on = F.lag("valid_to").over(by_key).eqNullSafe(F.col("valid_from"))
+    for c in SHOWN:
+        goes_on = goes_on & F.lag(c).over(by_key).eqNullSafe(F.col(c))
+    return (
+        versions.select(*BUSINESS_KEY, *SHOWN, "valid_from", "valid_to", "versions", goes_on.alias("_goes_on"))
+        .withColumn("_stretch", F.count_if(~F.col("_goes_on")).over(by_key))
+        .groupBy(*BUSINESS_KEY, "_stretch", *SHOWN)
+        .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"), F.sum("versions").alias("versions"))
+        .drop("_stretch")
+    )
+
+
+def not_archived(new: DataFrame, history: DataFrame, archived_to) -> DataFrame:
+    """``new``, a history, without versions that left ``history`` for the archive before.
+
+    Every key keeps its open version, so what began before both the archive's end
+    and the key's first version in ``history`` is in the archive already.
+    """
+    first = history.groupBy(*BUSINESS_KEY).agg(F.min("valid_from").alias("_first"))
+    archived = (new["valid_from"] < first["_first"]) & (new["valid_from"] < F.lit(archived_to))
+    return new.join(first, null_safe_equal(new, first, BUSINESS_KEY) & archived, "left_anti")
+
+
+def with_listed_stations(current: DataFrame, entries: DataFrame) -> DataFrame:
+    """``current`` with name, position and municipality of each station as ``entries`` list them.
+
+    A listed NULL counts; rows of stations without an entry keep their own.
+    """
+    listed = entries.select(F.col("eoi").alias("_eoi"), F.struct("name", "latitude", "longitude", "kommune").alias("_listed"))
+    fields = {"station_name": "name", "latitude": "latitude", "longitude": "longitude", "kommune": "kommune"}
+    newest = {c: F.when(F.col("_eoi").isNotNull(), F.col(f"_listed.{f}")).otherwise(F.col(c)) for c, f in fields.items()}
+    return current.join(listed, F.col("station_eoi") == F.col("_eoi"), "left").withColumns(newest).drop("_eoi", "_listed")
+
+
 def replaced_keys(withdrawn: DataFrame, repaired: DataFrame) -> DataFrame:
     """What became of the keys of ``withdrawn``, rows of a current state, in the ``repaired`` one."""
     old = withdrawn.select(*BUSINESS_KEY, F.col("source_file").alias("withdrawn_file"), F.col("value_double").alias("old_value"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from airtrail.operators import alerts, clean, files, gold, history
 from airtrail.plans.silver_gold import REPORT_AS_OF, as_timestamp_text, bronze
 from airtrail.session import new_work_dir, use_utc
-from airtrail.sources.tables import materialize_table, table_path, with_zoned_timestamps
+from airtrail.sources import stations
+from airtrail.sources.tables import materialize_table, read_table, table_path, with_zoned_timestamps
 from airtrail.streaming import ingest, silver
 
 REPAIRED_COLUMNS = [
@@ -118,6 +119,26 @@ def forecast_alert_feed(
     return _zoned(silver.read_alerts(spark, root))
 
 
+def map_change_feed(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """What each ingest added to, changed in or removed from the hourly map table, each change sent once."""
+    use_utc(spark)
+    root = _stream_dirs(spark, "map-feed", work)
+    source = table_path(tables, "bronze_rows")
+    silver.silver_incremental_update(
+        spark, source, _bronze_schema(spark, source), root, os.path.join(root, "_checkpoint"), with_map=True
+    )
+    return _zoned(silver.read_map_changes(spark, root))
+
+
+def archive_history(spark: SparkSession, tables: str, cutoff: str = REPORT_AS_OF, work: str | None = None) -> DataFrame:
+    """Bring silver up to date, then move the versions that were closed by ``cutoff`` to the archive and return that."""
+    use_utc(spark)
+    root = _stream_dirs(spark, "archived", work)
+    update_silver_tables(spark, table_path(tables, "bronze_rows"), root)
+    silver.archive_versions(spark, root, as_timestamp_text(cutoff))
+    return _zoned(silver.read_archive(spark, root))
+
+
 def refresh_gold(
     spark: SparkSession, current: DataFrame, history: DataFrame | None, database: str, location: str, as_of: str
 ) -> DataFrame:
@@ -220,6 +241,26 @@ def repair_current_state(
     return current.select(*REPAIRED_COLUMNS)
 
 
+def restate_stations(
+    spark: SparkSession, tables: str, as_of: str = REPORT_AS_OF, database: str = "restated", work: str | None = None
+) -> DataFrame:
+    """Rebuild the map tables with every station's newest listed name, position and municipality.
+
+    Stores ``geo_hourly`` and, from it, ``latest_with_trend``; returns the first. Bronze and history stay as they were.
+    """
+    root = _stream_dirs(spark, "restated", work)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+    entries = stations.newest_entries(read_table(spark, tables, "station_lists"))
+    current = history.with_listed_stations(history.current_from_bronze(bronze(spark, tables)), entries)
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        return materialize_table(df, f"{database}.{name}", os.path.join(root, name), GOLD_COMMENTS[name])
+
+    geo = store("geo_hourly", gold.geo_hourly(current))
+    store("latest_with_trend", gold.latest_with_trend(geo, as_timestamp_text(as_of)))
+    return geo
+
+
 def catch_up_backlog(
     spark: SparkSession, backlog: list[tuple[str, str]], work: str, as_of: str, database: str = "gold"
 ) -> DataFrame:

@@ -51,3 +51,73 @@ QUALIFY row_number() OVER (
   ORDER BY ingested_at_utc DESC NULLS LAST, _ingest_ts DESC, source_file DESC, line_no DESC) = 1
 """
 )
+
+_ROW = "hour_ts, station_eoi, station_name, latitude, longitude, variable, kommune"
+
+# The whole map table as of every ingest time, each compared with the one before.
+MAP_CHANGE_FEED_SQL = (
+    HISTORY_CTE
+    + f""",
+stamps AS (SELECT stamp, row_number() OVER (ORDER BY stamp) AS n FROM (SELECT DISTINCT _ingest_ts AS stamp FROM bronze_rows)),
+maps AS (
+  SELECT n, date_trunc('hour', time_from_ts) AS hour_ts, station_eoi, station_name, latitude, longitude, variable, kommune,
+         max(value_double) AS value
+  FROM history JOIN stamps ON valid_from <= stamp AND (valid_to IS NULL OR valid_to > stamp)
+  WHERE time_to_ts - time_from_ts <= INTERVAL 1 HOUR AND latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY ALL),
+sides AS (
+  SELECT n, {_ROW}, value, 1 AS newer FROM maps
+  UNION ALL SELECT n + 1, {_ROW}, value, 0 FROM maps WHERE n < (SELECT max(n) FROM stamps)),
+compared AS (
+  SELECT n, {_ROW}, max(newer) AS now, min(newer) AS only_new,
+         max(value) FILTER (WHERE newer = 1) AS value, max(value) FILTER (WHERE newer = 0) AS prev_value
+  FROM sides GROUP BY ALL)
+SELECT stamp AS batch_ts, {_ROW},
+       CASE WHEN now = 0 THEN 'removed' WHEN only_new = 1 THEN 'added' ELSE 'changed' END AS change, value, prev_value
+FROM compared JOIN stamps USING (n) WHERE now = 0 OR only_new = 1 OR value IS DISTINCT FROM prev_value
+"""
+)
+
+# A stretch begins at each closed version that differs from the one before it.
+ARCHIVE_HISTORY_SQL = (
+    HISTORY_CTE
+    + """,
+closed AS (
+  SELECT *, hash(value_double, station_name, latitude, longitude, kommune) AS shown FROM history
+  WHERE valid_to <= TIMESTAMP '2026-02-12'),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY station_eoi, time_from, time_to, variable ORDER BY valid_from)
+          - row_number() OVER (PARTITION BY station_eoi, time_from, time_to, variable, shown ORDER BY valid_from) AS stretch
+  FROM closed)
+SELECT station_eoi, time_from, time_to, variable, any_value(value_double) AS value_double, any_value(station_name) AS station_name,
+       any_value(latitude) AS latitude, any_value(longitude) AS longitude, any_value(kommune) AS kommune,
+       min(valid_from) AS valid_from, max(valid_to) AS valid_to, count(*) AS versions
+FROM placed GROUP BY station_eoi, time_from, time_to, variable, shown, stretch
+"""
+)
+
+RESTATE_STATIONS_SQL = (
+    CURRENT_CTE
+    + """,
+fetches AS (
+  SELECT fetch_id, fetched_at, TRY_CAST(body AS JSON) AS body FROM station_lists
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+listed AS (SELECT fetch_id, fetched_at, k, body -> CAST(k AS INT) AS s FROM fetches, LATERAL (SELECT unnest(range(CAST(json_array_length(body) AS BIGINT))) AS k)),
+entries AS (
+  SELECT s ->> 'eoi' AS eoi, s ->> 'name' AS name, TRY_CAST(s ->> 'latitude' AS DOUBLE) AS lat,
+         TRY_CAST(s ->> 'longitude' AS DOUBLE) AS lon, s -> 'kommune' ->> 'name' AS municipality
+  FROM listed WHERE s ->> 'eoi' IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY s ->> 'eoi' ORDER BY fetched_at DESC, fetch_id DESC, k DESC) = 1),
+restated AS (
+  SELECT time_from_ts, time_to_ts, station_eoi, variable, value_double,
+         CASE WHEN eoi IS NULL THEN station_name ELSE name END AS station_name,
+         CASE WHEN eoi IS NULL THEN latitude ELSE lat END AS latitude,
+         CASE WHEN eoi IS NULL THEN longitude ELSE lon END AS longitude,
+         CASE WHEN eoi IS NULL THEN kommune ELSE municipality END AS kommune
+  FROM current LEFT JOIN entries ON eoi = station_eoi)
+SELECT date_trunc('hour', time_from_ts) AS hour_ts, station_eoi, station_name, latitude, longitude, variable, kommune, max(value_double) AS value
+FROM restated
+WHERE time_to_ts - time_from_ts <= INTERVAL 1 HOUR AND latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY ALL
+"""
+)

@@ -9,8 +9,9 @@ pass others to build a different cutoff or selection.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airtrail.operators import clean, gold, history
+from airtrail.operators import clean, gold, history, ranges
 from airtrail.session import new_work_dir, use_utc
 from airtrail.sources.tables import read_table
 
@@ -156,3 +157,10 @@ def series_delta(spark: SparkSession, tables: str, as_of: str = REPORT_AS_OF) ->
 
 def latest_with_trend(spark: SparkSession, tables: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     return latest(spark, tables, as_of)
+
+
+def forecast_ranges(spark: SparkSession, tables: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The range in which each coming hour's value will settle, from what was ingested by ``as_of``."""
+    moment = as_timestamp_text(as_of)
+    known = bronze(spark, tables).filter(F.col("_ingest_ts") <= F.lit(moment).cast("timestamp"))
+    return ranges.forecast_ranges(history.history_from_bronze(known), moment)

@@ -46,6 +46,99 @@ def test_repaired_state_matches_duckdb(spark, scale):
     assert spark.table(f"{database}.unusable_times").count() == cleaned.count() - usable
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_map_changes_match_duckdb(spark, scale):
+    work = _folder("map")
+    changes = pipeline.map_change_feed(spark, data_dir(scale), work=work)
+    assert_same(changes, data_dir(scale), sql.MAP_CHANGE_FEED_SQL)
+    # The stored map is the newest, and the changes in order lead to it.
+    want = silver_gold.geo(spark, data_dir(scale))
+    _same(silver.read_map(spark, work), want)
+    last = changes.groupBy(*gold.GEO_GRAIN).agg(F.max_by(F.struct("change", "value"), "batch_ts").alias("last"))
+    _same(last.filter("last.change != 'removed'").select(*gold.GEO_GRAIN, "last.value"), want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_archive_matches_duckdb(spark, scale):
+    assert_same(pipeline.archive_history(spark, data_dir(scale)), data_dir(scale), sql.ARCHIVE_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_restated_map_matches_duckdb(spark, scale):
+    database = f"restated_{scale.replace('.', '_')}"
+    got = pipeline.restate_stations(spark, data_dir(scale), database=database)
+    assert_same(got, data_dir(scale), sql.RESTATE_STATIONS_SQL)
+    _same(spark.table(f"{database}.latest_with_trend"), gold.latest_with_trend(got, "2026-02-12 00:00:00"))
+
+
+def test_archive_in_steps_keeps_every_moment(spark):
+    """Archiving twice equals archiving once, whatever is replayed or withdrawn in between."""
+    tables, work = data_dir("sf0.001"), _folder("archive")
+    bronze = silver_gold.bronze(spark, tables)
+    root = os.path.join(work, "silver")
+    whole = history.history_from_bronze(bronze).cache()
+    cutoffs = ["2026-02-06 00:00:00", "2026-02-10 00:00:00"]
+    silver.update_silver(bronze, 0, root)
+    silver.archive_versions(spark, root, cutoffs[0])
+    silver.update_silver(bronze, "replayed", root)  # as by a stream that lost its checkpoint
+    silver.archive_versions(spark, root, cutoffs[1])
+    once = history.merged_stretches(whole.filter(F.col("valid_to") <= cutoffs[1]).withColumn("versions", F.lit(1)))
+    _same(silver.read_archive(spark, root), once)
+    _same(silver.read_history(spark, root), whole.filter(F.col("valid_to").isNull() | (F.col("valid_to") > cutoffs[1])))
+    shown = [*history.BUSINESS_KEY, *history.SHOWN]
+    for moment in ("2026-02-04 12:00:00", cutoffs[1], "2026-02-13 00:00:00"):
+        both = (history.history_as_of(h, moment).select(*shown) for h in (silver.read_archive(spark, root), silver.read_history(spark, root)))
+        _same(next(both).unionByName(next(both)), history.history_as_of(whole, moment).select(*shown))
+    redelivered = files.redelivered_files(bronze).select("source_file")
+    silver.withdraw_files(spark, root, redelivered)
+    left = history.history_from_bronze(bronze.join(redelivered, "source_file", "left_anti"))
+    merged = history.merged_stretches(left.filter(F.col("valid_to") <= cutoffs[1]).withColumn("versions", F.lit(1)))
+    _same(silver.read_archive(spark, root), merged)
+
+
+def test_map_changes_are_sent_once(spark):
+    """One batch per ingest time, then a stream that starts over without its checkpoint."""
+    work = _folder("map")
+    bronze = silver_gold.bronze(spark, data_dir("sf0.001"))
+    source, root = os.path.join(work, "bronze"), os.path.join(work, "silver")
+    stamps = sorted(r[0] for r in bronze.select("_ingest_ts").distinct().collect())
+    run = lambda checkpoint: silver.silver_incremental_update(
+        spark, source, bronze.schema, root, os.path.join(work, checkpoint), files_per_trigger=1, with_map=True
+    )
+    middle = stamps[len(stamps) // 2]
+    bronze.filter(F.col("_ingest_ts") < middle).coalesce(1).write.parquet(source)
+    run("first")
+    bronze.filter(F.col("_ingest_ts") >= middle).coalesce(1).write.mode("append").parquet(source)
+    run("first")
+    want = alerts.map_changes(history.history_from_bronze(bronze))
+    _same(silver.read_map_changes(spark, root), want)
+    run("lost and begun anew")
+    _same(silver.read_map_changes(spark, root), want)
+
+
+def test_ranges_hold_what_values_become(spark):
+    tables, as_of = data_dir("sf0.01"), "2026-02-12 00:00:00"
+    found = silver_gold.forecast_ranges(spark, tables).cache()
+    assert found.filter("NOT coalesce(low <= high AND NOT isnan(low) AND NOT isnan(high), false)").count() == 0
+    known = history.history_as_of(silver_gold.versions(spark, tables), as_of)
+    assert found.count() == known.filter(F.col("time_from_ts") > as_of).filter("value_double IS NOT NULL AND NOT isnan(value_double)").count()
+    final = silver_gold.current(spark, tables).filter("value_double IS NOT NULL AND NOT isnan(value_double)")
+    judged = (
+        found.join(final.select(*history.BUSINESS_KEY, "value_double"), history.BUSINESS_KEY)
+        .groupBy("variable")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(F.col("value_double").between(F.col("low"), F.col("high")).cast("int")).alias("held"),
+            F.median(F.col("high") - F.col("low")).alias("width"),
+            F.percentile(F.abs(F.col("value_double") - F.col("value")), 0.8).alias("moved"),
+        )
+        .filter("n >= 200")
+        .collect()
+    )
+    assert len(judged) == 6
+    assert all(row.held >= 0.7 and row.width <= 3 * row.moved for row in judged), judged
+
+
 def test_newest_run_wins_in_any_order_of_ingest(spark):
     """Rows are made up for the test: one hour written in two ways, delivered by three runs."""
     columns = "ingested_at_utc string, _ingest_ts string, time_from string, time_to string, value string"
