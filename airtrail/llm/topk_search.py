@@ -5,8 +5,8 @@ reads each list from its good end: the top where its own component is positive,
 the bottom where it is negative. After some depth a candidate's score lies
 between two bounds: components already read count as they are, the others as the
 best (or worst) value that the unread part of their list can still hold.
-Candidates whose upper bound stays under the k-th best lower bound are out; when
-few are left, or the lists end, the rest get their final scores.
+Candidates whose upper bound stays under the k-th best lower bound are out. A query
+reads on until only k are left, or until its lists end, where both bounds are the score.
 
 Queries and candidates meet in blocks: the bounds of a block of queries against
 a block of candidates are matrix products. Each block pair gives its own k best,
@@ -33,15 +33,16 @@ from airtrail.llm.tables import stored
 
 CANDIDATE_BLOCK = 4096
 QUERY_BLOCK = 256
-#: Shares of the lists read before bounds are compared.
-DEPTHS = (0.85, 0.95)
-#: Candidates per query that may be left, as a share of the block, when final scores are worked out.
-FEW = 0.02
+#: Shares of the lists after which bounds are compared.
+DEPTHS = (0.85, 0.95, 1)
 
 
 def _bounds(queries: np.ndarray, values: np.ndarray, order: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Lower and upper bounds of all scores after reading ``depth`` entries of every list."""
     n, dims = values.shape
+    if depth == n:
+        scores = queries @ values.T
+        return scores, scores.copy()
     columns = np.arange(dims)
     lower = np.zeros((len(queries), n))
     upper = np.zeros((len(queries), n))
@@ -60,17 +61,22 @@ def best_in_block(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query id, candidate id, score) of each query's ``k`` best candidates of the block; ties go to smaller ids."""
     order = np.argsort(values, axis=0, kind="stable")
-    own = query_ids[:, None] == ids
-    alive = ~own
-    if len(ids) > 4 * k:
-        for depth in DEPTHS:
-            lower, upper = _bounds(queries, values, order, max(1, int(depth * len(ids))))
-            lower[own] = -np.inf
-            kth = np.partition(lower, len(ids) - k, axis=1)[:, len(ids) - k]
-            alive &= upper >= kth[:, None]
-            if alive.sum() <= FEW * alive.size:
-                break
-    row, column = np.nonzero(alive)
+    reading = np.arange(len(queries))
+    left = []
+    for share in DEPTHS:
+        depth = math.ceil(share * len(ids))
+        lower, upper = _bounds(queries[reading], values, order, depth)
+        own = query_ids[reading, None] == ids
+        lower[own] = -np.inf
+        place = max(0, len(ids) - k)
+        alive = ~own & (upper >= np.partition(lower, place, axis=1)[:, place, None])
+        settled = (alive.sum(axis=1) <= k) | (depth == len(ids))
+        found, column = np.nonzero(alive[settled])
+        left.append((reading[settled][found], column))
+        reading = reading[~settled]
+        if not len(reading):
+            break
+    row, column = (np.concatenate(x) for x in zip(*left, strict=True))
     scores = np.concatenate(
         [np.empty(0)]
         + [
