@@ -8,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtrail.operators.components import connected_components
+from airtrail.sources.tables import stored
+
 #: Hours of a day that must have a value before their mean counts.
 DAY_HOURS = 18
 #: Length of ozone's moving mean, and how many of its hours must have a value.
@@ -134,3 +137,72 @@ def nearest_station_fill(geo: DataFrame, max_km: float = 100) -> DataFrame:
             F.col("_donor.km").alias("distance_km"),
         )
     )
+
+
+def pollution_spread(geo: DataFrame, level: float = POOR_AIR, max_km: float = 100) -> DataFrame:
+    """Events of poor air that pass from station to station, whichever municipality they lie in.
+
+    Readings of ``level`` or worse belong together when they are at most an hour
+    and ``max_km`` apart, directly or through others. Unbroken hours at one position are
+    one node from the start, and positions are compared once, not every hour. A node is
+    named by its first hour and position, so the least name in an event says where it began.
+    """
+    finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")) for c in ("latitude", "longitude")]
+    poor = geo.filter((F.col("variable") == "AQI") & finite[0] & finite[1] & _has_value() & (F.col("value") >= level))
+    place = ["latitude", "longitude"]
+    poor = poor.select("hour_ts", *((F.col(c) + 0.0).alias(c) for c in place), "station_eoi", "kommune", "value")
+    rank = F.dense_rank().over(Window.partitionBy(*place).orderBy("hour_ts"))
+    poor = stored(poor.withColumn("run", (F.unix_timestamp("hour_ts") / 3600).cast("bigint") - rank), "poor-hours")
+
+    start, end = F.min("hour_ts").alias("start"), F.max("hour_ts").alias("end")
+    runs = poor.groupBy(*place, "run").agg(start, end).withColumn("node", F.struct("start", *place))
+    hour = F.expr("INTERVAL 1 HOUR")
+    # Runs meet on a day that one of them reaches and the other reaches within an hour.
+    here = runs.withColumn("day", F.explode(F.sequence(F.to_date(F.col("start") - hour), F.to_date(F.col("end") + hour))))
+    there = runs.select(
+        *(F.col(c).alias(f"donor_{c}") for c in place),
+        F.struct("start", "end", "node").alias("other"),
+        F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day"),
+    )
+    in_reach = (F.col("start") <= F.col("other.end") + hour) & (F.col("other.start") <= F.col("end") + hour)
+    links = (
+        here.join(_near_places(runs.select(*place).distinct(), max_km), place)
+        .join(there, ["donor_latitude", "donor_longitude", "day"])
+        .filter(in_reach)
+        .select(F.col("node").alias("a"), F.col("other.node").alias("b"))
+    )
+    events = runs.join(connected_components(links), "node", "left").select(*place, "run", F.coalesce("root", "node").alias("event"))
+    return (
+        poor.join(events, [*place, "run"])
+        .groupBy("event")
+        .agg(
+            F.max("hour_ts").alias("end_hour"),
+            F.count_distinct("station_eoi").alias("stations"),
+            F.count_distinct("kommune").alias("municipalities"),
+            F.max("value").alias("peak_value"),
+        )
+        .select(
+            F.col("event.start").alias("start_hour"),
+            F.col("event.latitude").alias("origin_latitude"),
+            F.col("event.longitude").alias("origin_longitude"),
+            "end_hour",
+            "stations",
+            "municipalities",
+            "peak_value",
+        )
+    )
+
+
+def _near_places(places: DataFrame, max_km: float) -> DataFrame:
+    """Each position with every other one up to ``max_km`` away, once per pair."""
+    axes = _cell(max_km)
+    near = places
+    for axis, cell in zip("xyz", axes, strict=True):
+        near = near.withColumn(axis, F.explode(F.sequence(cell - 1, cell + 1)))
+    others = places.select(
+        F.col("latitude").alias("donor_latitude"),
+        F.col("longitude").alias("donor_longitude"),
+        *(cell.alias(axis) for axis, cell in zip("xyz", axes, strict=True)),
+    )
+    once = F.struct("latitude", "longitude") < F.struct("donor_latitude", "donor_longitude")
+    return near.join(others, ["x", "y", "z"]).filter(once & (_distance_km() <= max_km)).drop("x", "y", "z")

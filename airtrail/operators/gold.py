@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airtrail.session import new_work_dir
+from airtrail.sources.tables import stored
 from airtrail.functions import (
     REQUIRED_METRICS,
     TREND_EPSILON,
@@ -223,9 +223,9 @@ def series_delta(geo: DataFrame, as_of, epsilon: float = TREND_EPSILON) -> DataF
     order = [F.col(c).asc_nulls_first() for c in SERIES_KEY + SERIES_ORDER]
     # Written once before they are ranged, since Spark reads the rows twice to find the ranges; and once
     # after, since other ranges could come out for the second reader.
-    rows = _written(up_to_cutoff(geo, as_of).select(*GEO_GRAIN, "value"), "series-rows")
+    rows = stored(up_to_cutoff(geo, as_of).select(*GEO_GRAIN, "value"), "series-rows")
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = _written(ranged.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}), "series-ranges")
+    ranged = stored(ranged.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}), "series-ranges")
 
     row = F.struct(*SERIES_KEY, "value")
     last = dict(ranged.groupBy("_range").agg(F.max_by(row, "_at")).collect())  # one row per task
@@ -241,13 +241,6 @@ def series_delta(geo: DataFrame, as_of, epsilon: float = TREND_EPSILON) -> DataF
     return out.select(*GEO_GRAIN, "value", "prev_value", "delta", "abs_delta", "trend")
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored in the shared work folder and read back, which also cuts its lineage."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def latest_with_trend(geo: DataFrame, as_of, epsilon: float = TREND_EPSILON) -> DataFrame:
     """The last row of each station and variable series up to ``as_of``, with its trend.
 

@@ -18,6 +18,12 @@ def pollution_episodes(spark: SparkSession, tables: str, level: float = exposure
     return exposure.pollution_episodes(geo(spark, tables), level)
 
 
+def pollution_spread(
+    spark: SparkSession, tables: str, level: float = exposure.POOR_AIR, max_km: float = 100
+) -> DataFrame:
+    return exposure.pollution_spread(geo(spark, tables), level, max_km)
+
+
 def nearest_station_fill(spark: SparkSession, tables: str, max_km: float = 100) -> DataFrame:
     return exposure.nearest_station_fill(geo(spark, tables), max_km)
 

@@ -1,12 +1,15 @@
 """Health reports against DuckDB statements; delivery checks on rows made up for the tests."""
 
 import datetime as dt
+import math
 
+import numpy as np
 import pytest
 
 from airtrail.operators import deliveries
 from airtrail.plans import monitoring as jobs
 from airtrail.plans import monitoring_sql as sql
+from airtrail.plans.silver_gold import geo
 from tests.frames import assert_same, data_dir
 
 CASES = {
@@ -23,6 +26,38 @@ def test_matches_duckdb(spark, name, scale):
     assert_same(job(spark, data_dir(scale)), data_dir(scale), statement)
 
 
+def spread_by_hand(rows, level, max_km):
+    """Events found by comparing all pairs of readings."""
+    rows = [r for r in rows if r.variable == "AQI" and r.value is not None and r.value >= level]
+    rows = [r for r in rows if math.isfinite(r.latitude) and math.isfinite(r.longitude) and not math.isnan(r.value)]
+    lat, lon = (np.radians([getattr(r, c) for r in rows]) for c in ("latitude", "longitude"))
+    hours = np.array([r.hour_ts.timestamp() for r in rows])
+    event = np.full(len(rows), -1)
+    for first in range(len(rows)):
+        waiting = [first] if event[first] < 0 else []
+        event[waiting] = first
+        while waiting:
+            i = waiting.pop()
+            h = np.sin((lat - lat[i]) / 2) ** 2 + np.cos(lat) * np.cos(lat[i]) * np.sin((lon - lon[i]) / 2) ** 2
+            near = (2 * 6371 * np.arcsin(np.sqrt(np.minimum(h, 1))) <= max_km) & (np.abs(hours - hours[i]) <= 3600) & (event < 0)
+            event[near] = first
+            waiting += np.flatnonzero(near).tolist()
+    out = []
+    for e in set(event.tolist()):
+        own = [r for r, found in zip(rows, event, strict=True) if found == e]
+        stations, places = ({getattr(r, c) for r in own} - {None} for c in ("station_eoi", "kommune"))
+        start = min((r.hour_ts, r.latitude, r.longitude) for r in own)
+        out.append((*start, max(r.hour_ts for r in own), len(stations), len(places), max(r.value for r in own)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize(("scale", "level", "max_km"), [("sf0.001", 2, 100), ("sf0.001", 1.5, 5), ("odd", 1, 100)])
+def test_spread_equals_comparing_all_pairs(spark, scale, level, max_km):
+    found = jobs.pollution_spread(spark, data_dir(scale), level, max_km).collect()
+    want = spread_by_hand(geo(spark, data_dir(scale)).collect(), level, max_km)
+    assert want and sorted(map(tuple, found)) == want
+
+
 def at(hour):
     return dt.datetime(2026, 2, 2, hour)
 
