@@ -1,4 +1,4 @@
-"""What the text operators share: reading tables, fresh work folders, Arrow mapping."""
+"""What the text operators share: reading and storing tables, Arrow mapping."""
 
 from __future__ import annotations
 
@@ -8,25 +8,15 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from airtrail.session import new_work_dir
-from airtrail.sources.tables import table_path
+from airtrail.sources.tables import stored, table_path
+
+__all__ = ["map_batches", "read", "stored", "tokenizer_dir"]
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once under the shared work folder and read back.
-
-    Cuts the lineage of results that several later steps read, and survives
-    the loss of an executor.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_batches(df: DataFrame, per_batch: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """``mapInArrow`` for functions that turn one batch into a dict of columns."""
 
