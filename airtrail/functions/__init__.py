@@ -9,6 +9,8 @@ from airtrail.functions.keys import (
     BUSINESS_KEY,
     VARIABLES,
     REQUIRED_METRICS,
+    business_key_partition,
+    key_block,
     key_partition,
     null_safe_equal,
     record_hash,
@@ -28,8 +30,10 @@ __all__ = [
     "TREND_EPSILON",
     "VARIABLES",
     "abs_pct_change",
+    "business_key_partition",
     "coordinates_valid",
     "interval_valid",
+    "key_block",
     "key_partition",
     "iso_timestamp",
     "null_safe_equal",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrail.functions import BUSINESS_KEY, key_partition
+from airtrail.functions import BUSINESS_KEY, business_key_partition
 
 #: Forecasts are compared with their last value at whole multiples of this lead time.
 STEP_HOURS = 6
@@ -27,7 +27,7 @@ def settled_ratios(history: DataFrame, as_of: Column) -> DataFrame:
 
     Covers the hours that began by ``as_of``.
     """
-    final = F.max_by("value_double", "valid_from").over(Window.partitionBy(*key_partition(BUSINESS_KEY)))
+    final = F.max_by("value_double", "valid_from").over(Window.partitionBy(*business_key_partition()))
     first = F.coalesce(F.greatest(F.floor(_steps_before(F.col("valid_to"))), F.lit(0)), F.lit(0)) + 1
     last = F.floor(_steps_before(F.col("valid_from")))
     return (

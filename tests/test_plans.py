@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from airtrail.operators import history
 from airtrail.plans import acquire, reports, silver_gold
 from tests.frames import data_dir
 
@@ -32,3 +33,11 @@ def test_plan_is_jvm_only_and_windows_are_partitioned(spark, name, job):
     nodes = json.loads(execution.sparkPlan().toJSON())
     windows = [n for n in nodes if n.get("class", "").endswith("WindowExec")]
     assert all(n.get("partitionSpec") for n in windows), name
+
+
+@pytest.mark.parametrize("build", [history.current_from_bronze, history.history_from_bronze])
+def test_versions_are_shuffled_once_and_sorted_only_afterwards(spark, build):
+    rows = build(silver_gold.bronze(spark, data_dir("sf0.001")))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    assert "Sort " not in plan[plan.index("Exchange ") :]
