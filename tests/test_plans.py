@@ -35,7 +35,7 @@ def test_plan_is_jvm_only_and_windows_are_partitioned(spark, name, job):
     assert all(n.get("partitionSpec") for n in windows), name
 
 
-@pytest.mark.parametrize("build", [history.current_from_bronze, history.history_from_bronze])
+@pytest.mark.parametrize("build", [history.current_from_bronze, history.history_from_bronze, history.newest_run_from_bronze])
 def test_versions_are_shuffled_once_and_sorted_only_afterwards(spark, build):
     rows = build(silver_gold.bronze(spark, data_dir("sf0.001")))
     plan = rows._jdf.queryExecution().executedPlan().toString()
