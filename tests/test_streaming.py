@@ -181,3 +181,13 @@ def test_a_failed_write_leaves_the_stored_table(spark):
     assert (first.count(), spark.table("stored_test.t").count()) == (3, 7)
     assert store(spark.range(2).select(F.lit("a").alias("name"))).columns == ["name"]
     assert spark.catalog.getTable("stored_test.t").description == "It's a \\ test."
+
+
+def test_log_keeps_rows_in_the_order_in_which_they_came(spark):
+    bronze = silver_gold.bronze(spark, data_dir("sf0.001")).limit(2000).coalesce(1)
+    work = tempfile.mkdtemp(prefix="log-")
+    bronze.write.parquet(f"{work}/bronze")
+    silver.update_silver(spark.read.parquet(f"{work}/bronze"), 0, f"{work}/silver")
+    place = ["source_file", "line_no"]
+    want = spark.read.parquet(f"{work}/bronze").filter("time_from IS NOT NULL AND variable IS NOT NULL").select(place).collect()
+    assert silver.read_cleaned(spark, f"{work}/silver").select(place).collect() == want
