@@ -191,3 +191,13 @@ def test_log_keeps_rows_in_the_order_in_which_they_came(spark):
     place = ["source_file", "line_no"]
     want = spark.read.parquet(f"{work}/bronze").filter("time_from IS NOT NULL AND variable IS NOT NULL").select(place).collect()
     assert silver.read_cleaned(spark, f"{work}/silver").select(place).collect() == want
+
+
+def test_key_hash_is_made_where_versions_are_read(spark):
+    bronze = silver_gold.bronze(spark, data_dir("sf0.001"))
+    root = os.path.join(tempfile.mkdtemp(prefix="hash-"), "silver")
+    silver.update_silver(bronze, 0, root)
+    assert "record_hash" not in spark.read.parquet(f"{root}/versions").columns
+    want = history.history_from_bronze(bronze)
+    assert silver.read_history(spark, root).columns == want.columns
+    _same(silver.read_history(spark, root), want)
