@@ -108,7 +108,8 @@ def nearest_station_fill(geo: DataFrame, max_km: float = 100) -> DataFrame:
     in reach lie in neighbouring cubes of side ``max_km``. Only stations of the
     same hour, variable and neighbourhood are compared.
     """
-    rows = geo.filter(F.col("station_eoi").isNotNull())
+    # Gaps and donors both read the hourly values, which are built once.
+    rows = stored(geo.filter(F.col("station_eoi").isNotNull()), "hourly-values")
     columns = [c for c in geo.columns if c != "value"]
     near = [F.sequence(c - 1, c + 1) for c in _cell(max_km)]
     gaps = rows.filter(~F.coalesce(_has_value(), F.lit(False))).select(*columns)

@@ -114,3 +114,8 @@ def test_delivery_jobs_read_the_stored_tables(spark):
     dropouts = jobs.station_dropouts_by_run(spark, data_dir("sf0.001")).collect()
     assert dropouts and all(row.missing_variables for row in dropouts)
     assert {row.field for row in jobs.landing_field_drift(spark, data_dir("sf0.001")).collect()} >= {"qc", "unit"}
+
+
+def test_hourly_values_are_built_once_for_gaps_and_donors(spark):
+    filled = jobs.nearest_station_fill(spark, data_dir("sf0.001"))
+    assert not [f for f in filled.inputFiles() if "bronze_rows" in f]
