@@ -11,11 +11,13 @@ never cut. Equal pages count once, however many there are.
 
 Branches whose tag, class, id or role says what they are (menus, adverts, comments
 and so on) have no importance anywhere. If a page marks its article, only text
-inside the article counts, even if a branch around it has such a name; the style
-tree decides on all other pages. Where it would leave less than a tenth of a page,
+inside the article counts, even if a branch around it has such a name. The style
+tree decides on every page what of the remaining text is the page's own and what
+its site's template repeats. Inside an article that takes more pages that agree, since a few
+may be versions of one article. Where the tree would leave less than a tenth of a page,
 the page is a version of others and no template, and stays whole.
 
-Each page is read once, and a second time only if the tree decides and cuts. Time
+Each page is read once, which also tells where in its text each branch stands. Time
 grows with the length of a page, however broken its markup: a tag without an end is
 text, and quotes count as plain characters from the first tag that they never end.
 
@@ -32,6 +34,7 @@ from functools import lru_cache
 from html import unescape
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +43,8 @@ from airtrail.llm.tables import map_batches, stored
 
 #: Importance, from 0 to 1, below which a node of the style tree belongs to the template.
 MIN_IMPORTANCE = 0.3
+#: How many pages with variants of their own the mark of an article is worth to each node inside.
+MARK_WORTH = 8
 #: Share of a page's text that the tree must leave; the rest of a version of another page is no template.
 MIN_LEFT = 0.1
 
@@ -128,17 +133,17 @@ class Element:
         self.places: dict[str, int] = {}  # how many elements of each label it holds so far
 
 
-def read_page(html: str, unimportant: frozenset[int] = frozenset(), nodes: set[int] | None = None) -> str:
-    """The main text of a page, without the ``unimportant`` variants of its nodes.
+def read_page(html: str, nodes: list[tuple[int, int, int]] | None = None) -> str:
+    """The main text of a page, before the style tree has cut what its site repeats.
 
-    With ``nodes``, also adds to it each branch with text outside the article: the
-    path in the upper 32 bits and a digest for its variant below. If the page marks
-    its article, which the variants then leave alone, it adds -1.
+    With ``nodes``, also adds to it each branch that this text comes from: the path in the
+    upper 32 bits with a digest for its variant below, and where the branch begins and
+    ends in the text, counted in characters that are not white space.
     """
-    parts: list[str] = []
-    # Parts inside articles, each with 0 or the number of its article in a dropped branch.
-    marked: list[tuple[int, str]] = []
-    has_article, n_within = False, 0
+    # Each part with whether it stands in an article, and with 0 or the number of its article in a dropped branch.
+    parts: list[tuple[bool, int, str]] = []
+    branches: list[tuple[int, int, int]] = []
+    n_within = 0
     stack = [Element("", 0, 0, False, 0)]
     is_open: Counter[str] = Counter()
 
@@ -151,16 +156,10 @@ def read_page(html: str, unimportant: frozenset[int] = frozenset(), nodes: set[i
             parent = stack[-1]
             parent.inside = crc32(element.inside.to_bytes(4, "little"), parent.inside)
             parent.filled = True
-            if element.article or element.tag in ("html", "body"):
-                continue
-            variant = element.path << 32 | element.inside
-            if nodes is not None:
-                nodes.add(variant)
-            if variant in unimportant:
-                del parts[element.start :]
+            if element.tag not in ("html", "body", "article", "main"):
+                branches.append((element.path << 32 | element.inside, element.start, len(parts)))
 
     def add(text: str) -> None:
-        nonlocal has_article
         top = stack[-1]
         if top.dropped or not text:
             return
@@ -168,11 +167,7 @@ def read_page(html: str, unimportant: frozenset[int] = frozenset(), nodes: set[i
         if words:
             top.inside = crc32(" ".join(words).encode("utf-8", "replace"), top.inside)
             top.filled = True
-        if top.article:
-            marked.append((top.within, text))
-            has_article = has_article or not top.within
-        if not top.within:
-            parts.append(text)
+        parts.append((top.article, top.within, text))
 
     at = 0
     for token in _tokens(html):
@@ -203,8 +198,9 @@ def read_page(html: str, unimportant: frozenset[int] = frozenset(), nodes: set[i
                 label += "." + _NUMBER.sub("0", value)
                 names |= _names(value)
         place = parent.places[label] = parent.places.get(label, 0) + 1
-        path = crc32(f"{label} {place}".encode("utf-8", "replace"), parent.path) & 0x7FFFFFFF
+        path = crc32(f"{label} {place}".encode("utf-8", "replace"), parent.path) & 0x7FFFFFFE
         article = parent.article or tag in ("article", "main") or "main" in names
+        path |= article  # the lowest bit tells nodes inside articles
         whole = tag in ("html", "body", "article", "main")
         comment = tag == "article" and not names.isdisjoint(("comment", "comments", "reply"))
         within = parent.within
@@ -233,21 +229,34 @@ def read_page(html: str, unimportant: frozenset[int] = frozenset(), nodes: set[i
     add(unescape(html[at:]))
     close(1)
     # An article in a dropped branch is the page's own if it says more than all that stands outside.
+    has_article = any(article and not number for article, number, _ in parts)
     lengths = [0] * (n_within + 1)
-    for number, text in marked:
-        lengths[number] += len(text.strip())
-    if not has_article:
-        lengths[0] = sum(len(text.strip()) for text in parts)
+    for article, number, text in parts:
+        if number or article or not has_article:
+            lengths[number] += len(text.strip())
     own = {number for number, length in enumerate(lengths) if number and length > lengths[0]}
-    if has_article or own:
-        parts = [text for number, text in marked if not number or number in own]
-        if nodes is not None:
-            nodes.add(-1)
-    return " ".join("".join(parts).split())
+    marked = has_article or bool(own)
+    shown = [text if (number in own if number else article or not marked) else "" for article, number, text in parts]
+    if nodes is not None:
+        at = np.cumsum([0, *(sum(map(len, text.split())) for text in shown)]).tolist()
+        nodes += [(variant, at[start], at[end]) for variant, start, end in branches if at[start] < at[end]]
+    return " ".join("".join(shown).split())
+
+
+def without(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the ``spans``, which count characters that are not white space."""
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    black = letters != 32
+    kept = np.ones(int(black.sum()), bool)
+    for start, end in spans:
+        kept[start:end] = False
+    left = np.ones(len(letters), bool)
+    left[black] = kept
+    return " ".join(letters[left].tobytes().decode("utf-32-le").split())
 
 
 def _read_once(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """Every page's text without the help of the style tree, its nodes, and its html if the tree is to decide."""
+    """Every page's text without the help of the style tree, and its nodes with their places in the text."""
     host = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
     hosted = pages.select(
         F.col(id_col).cast("long").alias("page_id"),
@@ -258,20 +267,17 @@ def _read_once(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> Da
     )
 
     def per_batch(batch: pa.RecordBatch) -> dict:
-        texts, found, undecided = [], [], []
+        texts, found = [], []
         for value in batch.column("html"):
-            html = value.as_py() or ""
-            nodes: set[int] = set()
-            texts.append(read_page(html, nodes=nodes))
-            undecided.append(None if -1 in nodes or not nodes else html)
-            found.append(sorted(nodes - {-1}))
-        return {name: batch.column(name) for name in ("page_id", "url", "host", "copy")} | {
-            "text": pa.array(texts, pa.string()),
-            "nodes": pa.array(found, pa.list_(pa.int64())),
-            "html": pa.array(undecided, pa.string()),
-        }
-
-    schema = "page_id long, url string, host string, copy long, text string, nodes array<long>, html string"
+            nodes: list[tuple[int, int, int]] = []
+            texts.append(read_page(value.as_py() or "", nodes))
+            found.append(nodes)
+        columns = {name: batch.column(name) for name in ("page_id", "url", "host", "copy")} | {"text": pa.array(texts, pa.string())}
+        for i, (name, kind) in enumerate((("nodes", pa.int64()), ("starts", pa.int32()), ("ends", pa.int32()))):
+            columns[name] = pa.array([[node[i] for node in nodes] for nodes in found], pa.list_(kind))
+        return columns
+
+    schema = "page_id long, url string, host string, copy long, text string, nodes array<long>, starts array<int>, ends array<int>"
     return map_batches(hosted, per_batch, schema).withColumn("row", F.monotonically_increasing_id())
 
 
@@ -280,9 +286,9 @@ def unimportant_variants(pages: DataFrame) -> DataFrame:
 
     ``pages`` has the ``host``, the ``nodes`` and a digest (``copy``) of each page.
     """
-    shown = pages.select("host", "copy", "nodes").dropDuplicates(["host", "copy"]).select("host", F.explode("nodes").alias("node"))
+    shown = pages.select("host", "copy", "nodes").dropDuplicates(["host", "copy"]).select("host", F.explode(F.array_distinct("nodes")).alias("node"))
     counts = shown.groupBy("host", "node").agg(F.count("*").alias("n")).withColumn("path", F.shiftright("node", 32))
-    total = F.sum("n")
+    total = F.sum("n") + F.max(F.col("path").bitwiseAND(1)) * MARK_WORTH
     # The entropy of the variants, divided by the highest that so many pages can have.
     importance = F.when(total > 1, 1 - F.sum(F.col("n") * F.log("n")) / (total * F.log(total))).otherwise(1.0)
     template = counts.groupBy("host", "path").agg(importance.alias("importance")).filter(F.col("importance") < MIN_IMPORTANCE)
@@ -295,23 +301,25 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     # A variant on very many pages meets them in many tasks.
     parts = F.explode(F.sequence(F.lit(0), F.lit(VARIANT_PARTS - 1)))
     template = unimportant_variants(once).withColumn("part", parts)
-    undecided = once.filter("html is not null")
+    spans = F.explode(F.arrays_zip("nodes", "starts", "ends")).alias("span")
     cut = (
-        undecided.select("row", "host", F.explode("nodes").alias("node"))
+        once.select("row", "host", spans)
+        .select("row", "host", F.col("span.nodes").alias("node"), F.struct("span.starts", "span.ends").alias("span"))
         .withColumn("part", (F.xxhash64("row") % VARIANT_PARTS + VARIANT_PARTS) % VARIANT_PARTS)
         .join(template, ["host", "node", "part"])
         .groupBy("row")
-        .agg(F.collect_list("node").alias("variants"))
+        .agg(F.collect_list("span").alias("spans"))
     )
+    # Written first: where few pages are cut, the texts then need no shuffle to meet their cuts.
+    cut = stored(cut, "page_cuts")
 
     def per_batch(batch: pa.RecordBatch) -> dict:
         texts = []
-        for whole, html, variants in zip(*(batch.column(name).to_pylist() for name in ("text", "html", "variants")), strict=True):
-            text = read_page(html, frozenset(variants)) if variants else whole
+        for whole, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+            text = without(whole, [(span["starts"], span["ends"]) for span in spans]) if spans else whole
             texts.append(text if len(text) >= MIN_LEFT * len(whole) else whole)
         return {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())}
 
-    matched = undecided.join(cut, "row", "left").select("page_id", "url", "text", "html", "variants")
-    decided = once.filter("html is null").select("page_id", "url", "text")
-    texts = decided.unionByName(map_batches(matched, per_batch, "page_id long, url string, text string"))
+    matched = once.join(cut, "row", "left").select("page_id", "url", "text", "spans")
+    texts = map_batches(matched, per_batch, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -396,6 +396,13 @@ def test_template_does_not_depend_on_the_number_of_pages(spark, n):
     assert page_texts(spark, pages) == [f"Story {i} End {i}" for i in range(n)]
 
 
+def test_template_inside_marked_articles_is_cut(spark):
+    page = "<p>Home</p><article><div>Join <i>our</i> club</div><p>Story {0}</p><p>End {0}</p></article>"
+    assert page_texts(spark, [page.format(i) for i in range(40)]) == [f"Story {i} End {i}" for i in range(40)]
+    # Three articles with a common paragraph may be versions of one.
+    assert page_texts(spark, [page.format(i) for i in range(3)]) == [f"Join our club Story {i} End {i}" for i in range(3)]
+
+
 def test_versions_of_a_page_stay_whole(spark):
     story = "<p>A long story about a river.</p><p>It flows from the hills to the sea, past towns and mills.</p>"
     pages = [f"{story}<i>{i}</i>" for i in range(4)]
