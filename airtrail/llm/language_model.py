@@ -8,10 +8,10 @@ outcomes follows from the number of training tokens, so a larger corpus teaches
 model more contexts and more words. Both grow with its fourth root, so that tasks can hold
 the weights: 30 MB for a hundred million tokens, 2 GB for twenty trillion.
 
-Learning is distributed. Every executor counts tokens, then sums the gradient of
-the weights over its texts; the sums meet in one table and give one
-step per weight, scaled by its curvature. A few more gradient rounds set how much
-each kind of feature counts. They cover all training texts: what the model expects
+Learning is distributed. Every executor counts tokens, then how often its texts ask for
+each weight; the sums meet in one table and give a first value per weight. Gradient
+rounds then move all weights to where the model expects each as often as it was seen
+(generalized iterative scaling). They cover all training texts: what the model expects
 depends on the context alone, so equal contexts are counted first and taken once.
 
 The most common tokens have outcomes of their own. All
@@ -42,7 +42,12 @@ ROW_BITS = 14
 SMALLEST_CORPUS = 1_000_000
 #: Common tokens whose counts every task holds; the counts of others are joined.
 HELD_COUNTS = 200_000
-TUNING_ROUNDS = 5
+#: Gradient rounds over all weights.
+TUNING_ROUNDS = 3
+#: Observations added to what was seen and to what is expected, so that rare contexts move little.
+DAMPING = 5.0
+#: How much each kind of feature counts before the gradient rounds.
+FIRST_SHARE = 0.4
 #: How many observations the class-wide distribution is worth in a feature's row.
 PRIOR = 30.0
 #: Bytes of text handled at a time; a longer text is taken alone.
@@ -50,6 +55,7 @@ BATCH_BYTES = 2_000_000
 
 _TEMPLATES = 3
 _PART = 1 << 16  # weights summed together
+_SUMS = "part int, cells binary, n binary"
 _TO_SPACE = bytes(32 if b in b" \t\n\x0b\f\r" else b for b in range(256))
 _END = 1  # hash of the end token
 
@@ -105,7 +111,7 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 
 class MaxEntModel:
-    """Weights by row and outcome, the outcomes' own biases, and how much each kind of feature counts."""
+    """Weights by row and outcome, the outcomes' own biases."""
 
     def __init__(self, n_tokens: int = 0):
         growth = max(n_tokens / SMALLEST_CORPUS, 1.0)
@@ -117,7 +123,6 @@ class MaxEntModel:
         self.word_bias = np.zeros((self.classes, self.class_size), np.float32)
         self.rows = np.zeros((1 << self.row_bits, max(self.classes + 1, self.class_size)), np.float32)
         self.name(np.empty(0, np.int64))
-        self.shares = np.full((2, _TEMPLATES), 0.4, np.float32)
 
     def name(self, words: np.ndarray) -> None:
         """Set the tokens with outcomes of their own, by falling count."""
@@ -177,46 +182,37 @@ class MaxEntModel:
         out = np.zeros(len(numbers))
         for i in range(0, len(numbers), 1 << 13):
             own = np.arange(i, min(i + (1 << 13), len(numbers)))
-            out[own] += self._step(0, self.row(contexts[:, own], self.classes), group[own], self.class_bias)
+            out[own] += self._step(self.row(contexts[:, own], self.classes), group[own], self.class_bias)
             known = own[group[own] < self.classes]
             rows = self.row(contexts[:, known], group[known])
-            out[known] += self._step(1, rows, numbers[known] // self.classes, self.word_bias[group[known]])
+            out[known] += self._step(rows, numbers[known] // self.classes, self.word_bias[group[known]])
         return np.add.reduceat(out, np.append(0, ends[:-1]))
 
-    def _logits(self, level: int, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    def _logits(self, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
         width = bias.shape[-1]
-        logits = np.zeros((rows.shape[1], width), np.float32) + bias
-        for t in range(_TEMPLATES):
-            logits += self.shares[level, t] * self.rows[rows[t], :width]
+        logits = self.rows[rows[0], :width] + bias
+        for row in rows[1:]:
+            logits += self.rows[row, :width]
         return logits
 
-    def _step(self, level: int, rows: np.ndarray, outcome: np.ndarray, bias: np.ndarray) -> np.ndarray:
-        logits = self._logits(level, rows, bias)
+    def _step(self, rows: np.ndarray, outcome: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        logits = self._logits(rows, bias)
         chosen = logits[np.arange(len(outcome)), outcome]
         np.exp(logits, out=logits)
         return chosen - np.log(logits.sum(1))
 
-    def observed(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Sum of the weights of what was seen, by level and template."""
-        total = np.zeros((2, _TEMPLATES))
-        for i, (rows, outcome) in enumerate(self.outcomes(numbers, ends)):
-            total[i % 2] += self.rows[rows, outcome].sum(1, dtype=np.float64)
-        return total
-
-    def expected(self, choices: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Sum of the weights that the model expects where each of the ``choices`` is made ``n`` times."""
-        total = np.zeros((2, _TEMPLATES))
+    def expected(self, choices: np.ndarray, n: np.ndarray, total: np.ndarray) -> None:
+        """Add to ``total`` how often the model expects each weight where each of the ``choices`` is made ``n`` times."""
         before, node = np.divmod(choices, self.classes + 1)
-        for level, own in enumerate((np.flatnonzero(node == self.classes), np.flatnonzero(node < self.classes))):
+        for within, own in enumerate((np.flatnonzero(node == self.classes), np.flatnonzero(node < self.classes))):
             for i in range(0, len(own), 1 << 13):
                 at = own[i : i + (1 << 13)]
                 rows = self.row(self.features(before[at]), node[at])
-                bias = self.word_bias[node[at]] if level else self.class_bias
-                chances = np.exp(self._logits(level, rows, bias))
-                times = n[at] / chances.sum(1)
-                for t in range(_TEMPLATES):
-                    total[level, t] += times @ np.einsum("ij,ij->i", self.rows[rows[t], : chances.shape[1]], chances)
-        return total
+                chances = np.exp(self._logits(rows, self.word_bias[node[at]] if within else self.class_bias))
+                times = (chances * (n[at] / chances.sum(1))[:, None]).ravel()
+                outcome = np.arange(chances.shape[1])
+                for row in rows:
+                    np.add.at(total, (row[:, None] * self.rows.shape[1] + outcome).ravel(), times)
 
     def choices(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Each token's choice of class and, for those with outcomes of their own, the choice within it."""
@@ -224,6 +220,33 @@ class MaxEntModel:
         return np.concatenate((before + self.classes, (before + group)[group < self.classes]))
 
 
+def _sent(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One task's sums by weight, in parts and without the weights that it never met."""
+    for i in range(0, len(sums), _PART):
+        found = np.flatnonzero(sums[i : i + _PART])
+        if len(found):
+            cells, n = found.astype(np.uint16).tobytes(), sums[i + found].astype(np.float32).tobytes()
+            yield pa.RecordBatch.from_pydict({"part": pa.array([i // _PART], pa.int32()), "cells": [cells], "n": [n]})
+
+
+def _summed(parts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The sums by weight over all tasks."""
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, cells, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                sums.setdefault(part, np.zeros(_PART))[np.frombuffer(cells, np.uint16)] += np.frombuffer(n, np.float32)
+        for part, total in sums.items():
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n": [total.astype(np.float32).tobytes()]})
+
+    size = shape[0] * shape[1]
+    total = np.zeros(-(-size // _PART) * _PART, np.float32)
+    for row in parts.repartition("part").mapInArrow(added, "part int, n binary").collect():
+        total[row.part * _PART : (row.part + 1) * _PART] = np.frombuffer(row.n, np.float32)
+    return total[:size].reshape(shape)
+
+
 def train(texts: DataFrame, counts: DataFrame, n_tokens: int) -> MaxEntModel:
     """Fit a model on all ``texts``; ``counts`` are their token counts."""
     model = MaxEntModel(n_tokens)
@@ -243,80 +266,53 @@ def train(texts: DataFrame, counts: DataFrame, n_tokens: int) -> MaxEntModel:
             hashes, ends = tokens(part)
             for rows, outcome in model.outcomes(model.number(hashes), ends):
                 np.add.at(seen, rows * width + outcome, np.int32(1))
-        # Most weights were never asked for: only the others are sent, in parts.
-        for i in range(0, len(seen), _PART):
-            found = np.flatnonzero(seen[i : i + _PART])
-            if len(found):
-                cells, n = found.astype(np.uint16).tobytes(), seen[i + found].tobytes()
-                yield pa.RecordBatch.from_pydict({"part": pa.array([i // _PART], pa.int32()), "cells": [cells], "n": [n]})
+        yield from _sent(seen)
 
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, cells, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                sums.setdefault(part, np.zeros(_PART))[np.frombuffer(cells, np.uint16)] += np.frombuffer(n, np.int32)
-        for part, total in sums.items():
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n": [total.astype(np.float32).tobytes()]})
-
-    parts = texts.select("text").mapInArrow(observed, "part int, cells binary, n binary").repartition("part")
-    seen = np.zeros(-(-model.rows.size // _PART) * _PART, np.float32)
-    for row in parts.mapInArrow(added, "part int, n binary").collect():
-        seen[row.part * _PART : (row.part + 1) * _PART] = np.frombuffer(row.n, np.float32)
-    seen = seen[: model.rows.size].reshape(model.rows.shape)
+    seen = _summed(texts.select("text").mapInArrow(observed, _SUMS), model.rows.shape)
     # At the biases, the gradient of a weight is what was seen less what was expected. A step in the
     # log of their ratio, held back by the prior, is the gradient over the curvature for small steps.
     for part, weights in zip(np.split(seen, 2), np.split(model.rows, 2), strict=True):
         expected = part.sum(0, dtype=np.float64) + 1e-3
         expected = (expected / expected.sum()).astype(np.float32)
-        weights[:] = np.log((part + PRIOR * expected) / ((part.sum(1, keepdims=True) + PRIOR) * expected))
-    tune(model, texts, n_tokens)
+        weights[:] = FIRST_SHARE * np.log((part + PRIOR * expected) / ((part.sum(1, keepdims=True) + PRIOR) * expected))
+    tune(model, texts, seen)
     return model
 
 
-def tune(model: MaxEntModel, texts: DataFrame, n_tokens: int) -> None:
-    """Set how much each kind of feature counts, by gradient rounds over all ``texts``."""
+def tune(model: MaxEntModel, texts: DataFrame, seen: np.ndarray) -> None:
+    """Move all weights by gradient rounds over all ``texts``, which ask for each weight as often as ``seen``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        observed = np.zeros((2, _TEMPLATES))
         held: list[np.ndarray] = []
 
         def rows() -> pa.RecordBatch:
             choices, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_pydict({"choice": choices, "n": n.astype(np.float64)})
+            return pa.RecordBatch.from_pydict({"choice": choices, "n": n})
 
         for _, part in _parts(batches):
             hashes, ends = tokens(part)
-            numbers = model.number(hashes)
-            observed += model.observed(numbers, ends)
-            held.append(model.choices(numbers, ends))
+            held.append(model.choices(model.number(hashes), ends))
             if sum(map(len, held)) > 8_000_000:
                 yield rows()
                 held.clear()
         if held:
             yield rows()
-        # The sums of what was seen have numbers below 0.
-        yield pa.RecordBatch.from_pydict({"choice": np.arange(-observed.size, 0), "n": observed.ravel()})
-
-    counts = texts.select("text").mapInArrow(counted, "choice long, n double").groupBy("choice").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "choices")
-    observed = np.zeros(2 * _TEMPLATES)
-    for row in counts.filter("choice < 0").collect():
-        observed[row.choice] = row.n
-    choices = counts.filter("choice >= 0")
-
-    for _ in range(TUNING_ROUNDS if n_tokens else 0):
-
-        def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((2, _TEMPLATES))
-            for batch in batches:
-                total += model.expected(batch.column("choice").to_numpy(), batch.column("n").to_numpy())
-            yield pa.RecordBatch.from_pydict({"expected": [total.ravel().tolist()]})
-
-        sums = choices.mapInArrow(expected, "expected array<double>").agg(
-            *(F.sum(F.col("expected")[i]) for i in range(2 * _TEMPLATES))
-        ).first()
-        gradient = (observed - np.array(sums, np.float64)) / n_tokens
-        model.shares = model.shares + gradient.reshape(2, _TEMPLATES).astype(np.float32)
+
+    def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(model.rows.size)
+        for batch in batches:
+            model.expected(batch.column("choice").to_numpy(), batch.column("n").to_numpy(), total)
+        yield from _sent(total)
+
+    if not seen.any():
+        return
+    counts = texts.select("text").mapInArrow(counted, "choice long, n long").groupBy("choice").agg(F.sum("n").alias("n"))
+    # Each task sends a sum for every weight, so there are as many tasks as can run at once.
+    choices = stored(counts, "choices").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    for _ in range(TUNING_ROUNDS):
+        found = _summed(choices.mapInArrow(expected, _SUMS), model.rows.shape)
+        # For small steps this is the gradient over the curvature, shared by the features of a choice.
+        model.rows = model.rows + np.log((seen + DAMPING) / (found + DAMPING)) / _TEMPLATES
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -270,23 +270,31 @@ def test_language_model_is_tuned_on_all_texts(spark):
     words, n = np.unique(hashes, return_counts=True)
     model, plain = language_model.MaxEntModel(), language_model.MaxEntModel()
     model.name(words[np.argsort(-n)])
-    plain.name(words[np.argsort(-n)])
     model.rows = np.random.default_rng(1).normal(size=model.rows.shape).astype(np.float32)
+    # The same climb token by token, on plain lists of weights.
     numbers = model.number(hashes)
-    # A plain climb on the likelihood of all texts, by differences.
-    plain.rows = model.rows
+    contexts = model.features(model.before(numbers, ends))
+    choices = []
+    for k, number in enumerate(numbers):
+        group = number % model.classes
+        choices.append((model.row(contexts[:, k], model.classes), group, model.class_bias))
+        choices.append((model.row(contexts[:, k], group), number // model.classes, model.word_bias[group]))
+    plain.rows = model.rows.astype(np.float64)
+    seen = np.zeros(plain.rows.shape)
+    for rows_of, outcome, _ in choices:
+        for row in rows_of:
+            seen[row, outcome] += 1
     for _ in range(language_model.TUNING_ROUNDS):
-        start, slopes = plain.shares.copy(), np.zeros_like(plain.shares)
-        for i in np.ndindex(start.shape):
-            ends_of_step = []
-            for step in (0.01, -0.01):
-                plain.shares = start.copy()
-                plain.shares[i] += step
-                ends_of_step.append(plain.logs(numbers, ends).sum())
-            slopes[i] = (ends_of_step[0] - ends_of_step[1]) / 0.02 / len(hashes)
-        plain.shares = start + slopes
-    language_model.tune(model, rows, len(hashes))
-    assert model.shares == pytest.approx(plain.shares, abs=0.01)
+        expected = np.zeros(plain.rows.shape)
+        for rows_of, _, bias in choices:
+            chances = np.exp(sum(plain.rows[row, : len(bias)] for row in rows_of) + bias)
+            for row in rows_of:
+                expected[row, : len(bias)] += chances / chances.sum()
+        plain.rows += np.log((seen + language_model.DAMPING) / (expected + language_model.DAMPING)) / 3
+    before = model.logs(numbers, ends).sum()
+    language_model.tune(model, rows, seen.astype(np.float32))
+    assert np.abs(model.rows - plain.rows).max() < 1e-4
+    assert model.logs(numbers, ends).sum() > before
 
 
 @pytest.mark.parametrize("n_tokens", [0, 50_000_000])
